@@ -39,7 +39,6 @@ from pyspark.sql import functions as F
 
 from treelift.boosting.model import BoostedTreesModel, Tree
 from treelift.boosting.params import BoostParams
-from treelift.operators.splits import uniform_draw
 from treelift.session import cut_lineage
 
 # Relative tolerance within which split gains count as tied.
@@ -48,6 +47,10 @@ GAIN_TIE_TOLERANCE = 1e-9
 CHECKPOINT_EVERY = 10
 # Accuracy of the quantile sketches that place cut values.
 QUANTILE_ACCURACY = 10000
+# Rows per partition of the training table: each tree level scans it once, so few,
+# well-filled partitions keep the per-level task count low.
+ROWS_PER_PARTITION = 50_000
+_NO_SPLIT = 2 ** 31 - 1
 
 
 def _bin_col(i: int) -> str:
@@ -130,9 +133,14 @@ def bin_features(df: DataFrame, features_col: str, label_col: str, key_cols: lis
         wide = bucketizer.transform(wide)
     bins = [(F.col(f"__d{i}").cast("int") if i in with_cuts else F.lit(0)).alias(_bin_col(i))
             for i in range(n_features)]
-    parts = num_partitions or spark.sparkContext.defaultParallelism
-    binned = (wide.select("__rid", "__y", "__train", *bins)
-              .repartition(parts, "__rid").persist(StorageLevel.MEMORY_AND_DISK))
+    if num_partitions is None:
+        n_rows = df.count()
+        num_partitions = max(1, min(math.ceil(n_rows / ROWS_PER_PARTITION),
+                                    2 * spark.sparkContext.defaultParallelism))
+    # A reliable checkpoint gives the iterations a shallow plan to start from; the
+    # root node id is stored as a column so that routing code never depends on it.
+    binned = cut_lineage(wide.select("__rid", "__y", "__train", *bins, F.lit(0).alias("__n0"))
+                         .repartition(num_partitions, "__rid")).persist(StorageLevel.MEMORY_AND_DISK)
     stats = binned.agg(F.count(F.when(F.col("__train"), 1)).alias("n_train"),
                        F.count(F.when(~F.col("__train"), 1)).alias("n_valid"),
                        F.avg(F.when(F.col("__train"), F.col("__y"))).alias("mean_y")).first()
@@ -178,27 +186,40 @@ def _sketch_cuts(rows: DataFrame, n_features: int, max_bin: int) -> list[np.ndar
     return cuts
 
 
+def _num(v: float) -> str:
+    """A double literal in SQL text that parses back to exactly ``v``."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
 class _Growth:
-    """Bookkeeping of one tree while it grows: bin cut index per internal node."""
+    """One tree while it grows, with its array form for routing.
+
+    Rows are routed by a fixed-shape expression that reads the partial tree from
+    array literals (feature, bin cut, children per node; leaves point to
+    themselves). Spark passes array literals to generated code by reference, so
+    every tree level and every tree reuses the same compiled code.
+    """
 
     def __init__(self):
         self.tree = Tree()
         self.cut_index: dict[int, int] = {}
 
-    def route(self, targets: dict[int, int], node: int = 0) -> Column:
-        """Slot of the target node a row reaches, or -1."""
+    def arrays(self) -> tuple[str, str, str, str]:
         t = self.tree
-        if t.feature[node] < 0:
-            return F.lit(targets.get(node, -1))
-        return F.when(F.col(_bin_col(t.feature[node])) < F.lit(self.cut_index[node]),
-                      self.route(targets, t.left[node])).otherwise(self.route(targets, t.right[node]))
+        n = len(t.feature)
+        feat = [max(t.feature[i], 0) for i in range(n)]
+        cut = [self.cut_index.get(i, _NO_SPLIT) for i in range(n)]
+        left = [t.left[i] if t.feature[i] >= 0 else i for i in range(n)]
+        right = [t.right[i] if t.feature[i] >= 0 else i for i in range(n)]
+        return tuple("array(" + ", ".join(str(v) for v in vals) + ")" for vals in (feat, cut, left, right))
+
+    def slots(self, targets: dict[int, int]) -> str:
+        return "array(" + ", ".join(str(targets.get(i, -1)) for i in range(len(self.tree.feature))) + ")"
 
-    def leaf_value(self, node: int = 0) -> Column:
+    def weights(self) -> str:
         t = self.tree
-        if t.feature[node] < 0:
-            return F.lit(float(t.weight[node]))
-        return F.when(F.col(_bin_col(t.feature[node])) < F.lit(self.cut_index[node]),
-                      self.leaf_value(t.left[node])).otherwise(self.leaf_value(t.right[node]))
+        return "array(" + ", ".join(_num(t.weight[i] if t.feature[i] < 0 else 0.0)
+                                    for i in range(len(t.feature))) + ")"
 
 
 class BoostTrainer:
@@ -210,59 +231,111 @@ class BoostTrainer:
         self.n_features = binned.n_features
         self.n_bins = binned.n_bins
         self.n_cuts = np.array([len(c) for c in binned.cuts])
+        self.columns = ["__rid", "__y", "__train", "__n0", *[_bin_col(i) for i in range(self.n_features)]]
 
-    # --- loss pieces ----------------------------------------------------------
-    def _grad_hess(self) -> tuple[Column, Column]:
-        m, y = F.col("__m"), F.col("__y")
+    # --- loss pieces, as SQL over the margin __m and label __y -----------------
+    def _grad_hess(self) -> tuple[str, str]:
         if self.p.is_logistic:
-            prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-            return prob - y, prob * (F.lit(1.0) - prob)
-        return m - y, F.lit(1.0)
+            prob = "(1.0D / (1.0D + exp(-__m)))"
+            return f"({prob} - __y)", f"({prob} * (1.0D - {prob}))"
+        return "(__m - __y)", "1.0D"
 
-    def _loss(self) -> Column:
-        m, y = F.col("__m"), F.col("__y")
+    def _loss(self) -> str:
         if self.p.is_logistic:
-            softplus = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
-            return softplus - y * m
-        d = m - y
-        return d * d
+            return "(greatest(__m, 0.0D) + log1p(exp(-abs(__m))) - __y * __m)"
+        return "((__m - __y) * (__m - __y))"
+
+    def _sampled(self) -> str:
+        """Training rows drawn for the current tree; ``__r`` is the tree number."""
+        if self.p.subsample >= 1.0:
+            return "__train"
+        draw = f"(shiftrightunsigned(xxhash64({int(self.p.seed)}, __r, __rid), 11) / 9007199254740992.0D)"
+        return f"(__train AND {draw} < {_num(self.p.subsample)})"
+
+    def _route_columns(self, grow: _Growth) -> list[str]:
+        """Lateral projections giving ``__n{D}``, the node each row reaches."""
+        feat, cut, left, right = grow.arrays()
+        cols = [f"array({', '.join(_bin_col(i) for i in range(self.n_features))}) AS __bins"]
+        for d in range(1, self.p.max_depth + 1):
+            n = f"__n{d - 1} + 1"
+            cols.append(f"CASE WHEN element_at(__bins, element_at({feat}, {n}) + 1) < element_at({cut}, {n}) "
+                        f"THEN element_at({left}, {n}) ELSE element_at({right}, {n}) END AS __n{d}")
+        return cols
+
+    def _hist_keys(self) -> str:
+        nf, nb = self.n_features, self.n_bins
+        return "array(" + ", ".join(f"(CAST(__node AS BIGINT) * {nf} + {i}) * {nb} + {_bin_col(i)}"
+                                    for i in range(nf)) + ")"
 
-    def _metrics(self, df: DataFrame, rnd: int) -> RoundMetrics:
+    # --- passes -----------------------------------------------------------------
+    def _unpack(self, hist, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+        size = n_slots * self.n_features * self.n_bins
+        hg, hh = np.zeros(size), np.zeros(size)
+        k = hist.column("k").to_numpy()
+        a = hist.column("a").to_numpy()
+        b = hist.column("b").to_numpy()
+        keep = k >= 0
+        hg[k[keep]] = a[keep]
+        hh[k[keep]] = b[keep]
+        return hg.reshape(n_slots, self.n_features, self.n_bins), hh.reshape(n_slots, self.n_features, self.n_bins)
+
+    def _histograms(self, cur: DataFrame, grow: _Growth, targets: dict[int, int], rnd: int):
+        g, h = self._grad_hess()
+        bins = [_bin_col(i) for i in range(self.n_features)]
+        last = f"__n{self.p.max_depth}"
+        staged = cur.selectExpr("*", *self._route_columns(grow),
+                                f"CASE WHEN {self._sampled()} THEN element_at({grow.slots(targets)}, {last} + 1) "
+                                f"ELSE -1 END AS __node")
+        hist = (staged.selectExpr(f"explode(CASE WHEN __node >= 0 THEN {self._hist_keys()} END) AS k",
+                                  f"{g} AS a", f"{h} AS b")
+                .groupBy("k").agg(F.expr("sum(a) AS a"), F.expr("sum(b) AS b"))).toArrow()
+        return self._unpack(hist, len(targets))
+
+    # Keys below zero carry loss sums in the fused root pass.
+    _TRAIN_LOSS, _VALID_LOSS, _TRAIN_HIT, _VALID_HIT = -1, -2, -3, -4
+
+    def _metric_entries(self) -> str:
         loss = self._loss()
-        tr, va = F.col("__train"), ~F.col("__train")
-        aggs = [F.avg(F.when(tr, loss)).alias("tl"), F.avg(F.when(va, loss)).alias("vl")]
+        items = [f"named_struct('k', CAST(CASE WHEN __train THEN {self._TRAIN_LOSS} ELSE {self._VALID_LOSS} END "
+                 f"AS BIGINT), 'a', {loss}, 'b', 1.0D)"]
         if self.p.is_logistic:
-            hit = ((F.col("__m") > 0).cast("double") == F.col("__y")).cast("double")
-            aggs += [F.avg(F.when(tr, hit)).alias("ta"), F.avg(F.when(va, hit)).alias("va")]
-        r = df.agg(*aggs).first()
-
-        def fin(v, root):
-            if v is None:
+            hit = "CAST((CASE WHEN __m > 0 THEN 1.0D ELSE 0.0D END) = __y AS DOUBLE)"
+            items.append(f"named_struct('k', CAST(CASE WHEN __train THEN {self._TRAIN_HIT} ELSE {self._VALID_HIT} END "
+                         f"AS BIGINT), 'a', {hit}, 'b', 1.0D)")
+        return "array(" + ", ".join(items) + ")"
+
+    def _metrics_from(self, hist, rnd: int) -> RoundMetrics:
+        k = hist.column("k").to_numpy()
+        a = hist.column("a").to_numpy()
+        b = hist.column("b").to_numpy()
+        sums = {int(kk): (float(aa), float(bb)) for kk, aa, bb in zip(k, a, b) if kk < 0}
+
+        def mean(key):
+            if key not in sums or sums[key][1] == 0:
                 return None
-            return math.sqrt(v) if root else float(v)
+            return sums[key][0] / sums[key][1]
         sq = not self.p.is_logistic
-        return RoundMetrics(rnd, fin(r["tl"], sq), fin(r["vl"], sq),
-                            r["ta"] if self.p.is_logistic else None,
-                            r["va"] if self.p.is_logistic else None)
+        tl, vl = mean(self._TRAIN_LOSS), mean(self._VALID_LOSS)
+        return RoundMetrics(rnd, math.sqrt(tl) if sq and tl is not None else tl,
+                            math.sqrt(vl) if sq and vl is not None else vl,
+                            mean(self._TRAIN_HIT), mean(self._VALID_HIT))
 
-    # --- histograms and splits ------------------------------------------------
-    def _histograms(self, cur: DataFrame, route: Column, n_slots: int, row_filter: Column,
-                    g: Column, h: Column) -> tuple[np.ndarray, np.ndarray]:
+    def _root_pass(self, cur: DataFrame, rnd: int, with_hist: bool):
+        """Root histogram of tree ``rnd`` fused with the loss of the margins in ``cur``."""
+        g, h = self._grad_hess()
         nf, nb = self.n_features, self.n_bins
-        staged = (cur.filter(row_filter)
-                  .select(route.alias("__node"), g.alias("__g"), h.alias("__h"),
-                          *[_bin_col(i) for i in range(nf)])
-                  .filter(F.col("__node") >= 0))
-        keys = F.array(*[(F.col("__node").cast("long") * nf + i) * nb + F.col(_bin_col(i))
-                         for i in range(nf)])
-        hist = (staged.select(F.explode(keys).alias("__k"), "__g", "__h")
-                .groupBy("__k").agg(F.sum("__g").alias("g"), F.sum("__h").alias("h"))).toArrow()
-        size = n_slots * nf * nb
-        hg, hh = np.zeros(size), np.zeros(size)
-        k = hist.column("__k").to_numpy()
-        hg[k] = hist.column("g").to_numpy()
-        hh[k] = hist.column("h").to_numpy()
-        return hg.reshape(n_slots, nf, nb), hh.reshape(n_slots, nf, nb)
+        bins = [_bin_col(i) for i in range(nf)]
+        staged = cur.selectExpr("__train", "__m", "__y", f"{self._sampled()} AS __s",
+                                f"{g} AS __g", f"{h} AS __h", *bins)
+        entries = self._metric_entries()
+        if with_hist:
+            hist_entries = "array(" + ", ".join(
+                f"named_struct('k', CAST({i * nb} + {_bin_col(i)} AS BIGINT), 'a', __g, 'b', __h)"
+                for i in range(nf)) + ")"
+            entries = f"concat(CASE WHEN __s THEN {hist_entries} ELSE array() END, {entries})"
+        hist = (staged.selectExpr(f"inline({entries})")
+                .groupBy("k").agg(F.expr("sum(a) AS a"), F.expr("sum(b) AS b"))).toArrow()
+        return hist
 
     def _best_split(self, hg: np.ndarray, hh: np.ndarray):
         p = self.p
@@ -286,16 +359,12 @@ class BoostTrainer:
         return G, H, (int(f), int(jj), float(gain[f, jj]), float(GL[f, jj]), float(HL[f, jj]),
                       float(GR[f, jj]), float(HR[f, jj]))
 
-    def _grow(self, cur: DataFrame, rnd: int) -> _Growth:
+    def _grow(self, cur: DataFrame, rnd: int, root_hist) -> _Growth:
         p, lam = self.p, self.p.reg_lambda
-        g, h = self._grad_hess()
-        row_filter = F.col("__train")
-        if p.subsample < 1.0:
-            row_filter = row_filter & (uniform_draw(p.seed, ["__rid"], salt=rnd) < F.lit(p.subsample))
         grow = _Growth()
         t = grow.tree
         root = t.add_node(0.0)
-        hg, hh = self._histograms(cur, grow.route({root: 0}), 1, row_filter, g, h)
+        hg, hh = self._unpack(root_hist, 1)
         frontier = {root: (hg[0], hh[0])}
         depth = 0
         while frontier:
@@ -321,7 +390,7 @@ class BoostTrainer:
                 derive.append((small, big, (ng, nh)))
             if not targets:
                 break
-            sg, sh = self._histograms(cur, grow.route(targets), len(targets), row_filter, g, h)
+            sg, sh = self._histograms(cur, grow, targets, rnd)
             nxt = {}
             for small, big, (pg, ph) in derive:
                 slot = targets[small]
@@ -337,31 +406,35 @@ class BoostTrainer:
             return float(self.p.base_score)
         return 0.0 if self.p.is_logistic else self.binned.train_label_mean
 
-    def fit(self, num_round: int | None = None, metrics: bool = True) -> TrainResult:
+    def fit(self, num_round: int | None = None) -> TrainResult:
+        """Grow the trees. Each tree's margin update is materialised by the next
+        tree's root pass, which also measures the loss after the previous round."""
         rounds = self.p.num_round if num_round is None else num_round
         base = self.base_score()
-        cur = self.binned.df.withColumn("__m", F.lit(base)).persist(StorageLevel.MEMORY_AND_DISK)
-        history = [self._metrics(cur, 0)] if metrics else []
-        if not metrics:
-            cur.count()
+        cur = self.binned.df.selectExpr(*self.columns, f"{_num(base)} AS __m", "__n0 AS __r")
+        history: list[RoundMetrics] = []
         trees: list[Tree] = []
-        held = [cur]
+        held: list[DataFrame] = []
+        pending: _Growth | None = None
         try:
-            for rnd in range(rounds):
-                grow = self._grow(cur, rnd)
-                trees.append(grow.tree)
-                nxt = cur.withColumn("__m", F.col("__m") + F.lit(float(self.p.eta)) * grow.leaf_value())
-                if (rnd + 1) % CHECKPOINT_EVERY == 0:
-                    nxt = cut_lineage(nxt)
-                nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-                if metrics:
-                    history.append(self._metrics(nxt, rnd + 1))
-                else:
-                    nxt.count()
+            for rnd in range(rounds + 1):
+                if pending is not None:
+                    routed = cur.selectExpr("*", *self._route_columns(pending))
+                    leaf = f"element_at({pending.weights()}, __n{self.p.max_depth} + 1)"
+                    nxt = routed.selectExpr(*self.columns, f"__m + {_num(self.p.eta)} * {leaf} AS __m",
+                                            "__r + 1 AS __r")
+                    if rnd % CHECKPOINT_EVERY == 0:
+                        nxt = cut_lineage(nxt)
+                    cur = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+                root = self._root_pass(cur, rnd, with_hist=rnd < rounds)
                 for old in held:
                     old.unpersist()
-                held = [nxt]
-                cur = nxt
+                held = [cur] if pending is not None else []
+                history.append(self._metrics_from(root, rnd))
+                if rnd == rounds:
+                    break
+                pending = self._grow(cur, rnd, root)
+                trees.append(pending.tree)
         finally:
             for old in held:
                 old.unpersist()
