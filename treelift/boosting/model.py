@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from treelift.boosting.params import BoostParams
+from treelift.session import ship_package
 
 # Models with at most this many internal nodes are scored by native expressions.
 NATIVE_SCORING_NODE_LIMIT = 600
@@ -94,6 +95,7 @@ class BoostedTreesModel:
         return total
 
     def _arrow_margin(self, features: Column, trees: list[Tree]) -> Column:
+        ship_package(SparkSession.active())
         packed = _pack(trees)
         base, eta = float(self.base_score), float(self.params.eta)
 

@@ -22,20 +22,22 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from treelift.session import DEFAULT_BROADCAST_ROW_LIMIT, join_dimension
+from treelift.session import DEFAULT_BROADCAST_ROW_LIMIT, join_dimension, ship_package
 
 
 def row_udf(fn: Callable, return_type: T.DataType | str) -> Callable[..., Column]:
     """Wrap a per-value Python function; values it captures are shipped with it."""
+    ship_package(SparkSession.active())
     return F.udf(fn, return_type, useArrow=True)
 
 
 def batch_udf(fn: Callable[[pd.Series], pd.Series], return_type: T.DataType | str) -> Callable[..., Column]:
     """Wrap a Series-to-Series function applied to Arrow batches."""
+    ship_package(SparkSession.active())
     return F.pandas_udf(fn, return_type)
 
 
@@ -53,6 +55,7 @@ def grouped_map(df: DataFrame, keys: Sequence[str],
     start with the key columns.
     """
     keys = list(keys)
+    ship_package(df.sparkSession)
 
     def _partials(batches):
         for pdf in batches:

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelift.boosting.model import BoostedTreesModel
 from treelift.boosting.params import BoostParams
-from treelift.boosting.trainer import BinnedTable, BoostTrainer, TrainResult, bin_features, train
+from treelift.boosting.trainer import TrainResult, train
 from treelift.operators import features as feat
-from treelift.operators.splits import split_by_ratio
 from treelift.operators.stats import rmse
+from treelift.plans import fit_store
 from treelift.plans import screening as screening_plans
 from treelift.plans.sales_features import sales_features
-from treelift.session import checkpoint_root, cut_lineage
-from treelift.sources.tables import FORECAST_REQUESTS, SCREENING, STORE_DAYS, STORE_MASTER, read_table
+from treelift.session import checkpoint_root
+from treelift.sources.tables import FORECAST_REQUESTS, SCREENING, STORE_MASTER, read_table
 
 LINE_KEYS = ["source_file", "line_no"]
 
@@ -42,10 +40,8 @@ def param_grid_build(base: BoostParams = SALES_PARAMS, rounds=GRID_ROUNDS, etas=
 
 
 def training_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, feat.SalesFeatureEncoding]:
-    """Encoded sales feature rows (with line keys), persisted once for repeated passes."""
-    encoded, _, encoding = sales_features(spark, folder)
-    rows = encoded.select(*LINE_KEYS, "store_id", "features", "log_sales")
-    return cut_lineage(rows), encoding
+    """Encoded sales feature rows (with line keys) and their encoding, saved once per input."""
+    return fit_store.sales_feature_rows(spark, folder)
 
 
 # --- depth-one rounds -----------------------------------------------------------
@@ -85,37 +81,17 @@ def depth_one_logistic_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the regressor and its uses -------------------------------------------------
 
-def _model_folder(spark: SparkSession, folder: str, params: BoostParams, tag: str) -> str:
-    key = hashlib.sha1(repr((folder, tag, sorted(asdict(params).items()))).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark).rstrip('/')}/treelift-models/{tag}-{key}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(f"{path}/params").limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
 def fit_sales_regressor(spark: SparkSession, folder: str, params: BoostParams = SALES_PARAMS
                         ) -> tuple[BoostedTreesModel, DataFrame]:
-    """Fit (or load the saved) regressor on all sales feature rows.
-
-    Returns the model and a per-round table of training RMSE. The model and the
-    table are saved under the shared checkpoint folder, keyed by inputs and
-    parameters, so the scoring reports reuse one fit.
-    """
-    path = _model_folder(spark, folder, params, "sales-regressor")
-    if _exists(spark, path):
-        return BoostedTreesModel.load(spark, path), spark.read.parquet(f"{path}/rounds")
-    rows, _ = training_rows(spark, folder)
-    result = train(rows.withColumn("y", F.col("log_sales").cast("double")), params, "features", "y", LINE_KEYS)
-    rounds = spark.createDataFrame([(m.round, m.train_loss) for m in result.metrics if m.round > 0],
+    """The regressor fitted on all sales feature rows and its per-round training RMSE."""
+    data = fit_store.sales_dataset(spark, folder)
+    try:
+        result, _, _ = fit_store.shared_fit(spark, data, params)
+    finally:
+        data.release()
+    rounds = spark.createDataFrame([(m.round, float(m.train_loss)) for m in result.metrics if m.round > 0],
                                    "round int, train_rmse double")
-    rounds.coalesce(1).write.mode("overwrite").parquet(f"{path}/rounds")
-    result.model.save(spark, path)
-    return result.model, spark.read.parquet(f"{path}/rounds")
+    return result.model, rounds
 
 
 def boost_regressor(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,93 +123,56 @@ def scoring_tree_limit(spark: SparkSession, folder: str, limits=TREE_LIMITS) ->
 
 def regressor_holdout_rmse(spark: SparkSession, folder: str, params: BoostParams = SALES_PARAMS) -> DataFrame:
     """Holdout RMSE of the regressor on a seeded 80/20 split, with the training-mean yardstick."""
-    rows, _ = training_rows(spark, folder)
-    split = split_by_ratio(rows, LINE_KEYS, TRAIN_SHARE, SPLIT_SEED)
-    result = train(split.withColumn("y", F.col("log_sales").cast("double")), params, "features", "y",
-                   LINE_KEYS, "is_train")
-    last = result.metrics[-1]
-    base = result.metrics[0]
-    counts = split.agg(F.count(F.when(F.col("is_train"), 1)).alias("a"),
-                       F.count(F.when(~F.col("is_train"), 1)).alias("b")).first()
-    return spark.createDataFrame([(counts["a"], counts["b"], last.validation_loss, base.validation_loss)],
-                                 "train_rows bigint, test_rows bigint, rmse double, baseline_rmse double")
+    data = fit_store.sales_dataset(spark, folder, (SPLIT_SEED, TRAIN_SHARE))
+    try:
+        result, n_train, n_valid = fit_store.shared_fit(spark, data, params)
+    finally:
+        data.release()
+    return spark.createDataFrame(
+        [(n_train, n_valid, result.metrics[-1].validation_loss, result.metrics[0].validation_loss)],
+        "train_rows bigint, test_rows bigint, rmse double, baseline_rmse double")
 
 
 # --- tuning ---------------------------------------------------------------------
 
-def fit_candidates(binned: BinnedTable, candidates: list[BoostParams], parallelism: int = 2
-                   ) -> list[TrainResult]:
-    """Fit candidates sharing work: those differing only in tree count grow one run.
-
-    Runs execute concurrently on a bounded driver thread pool; each run is itself
-    distributed. The result for a candidate with fewer trees is the prefix of the
-    longest run's trees and metrics.
-    """
-    shapes: dict[tuple, BoostParams] = {}
-    for c in candidates:
-        cur = shapes.get(c.tree_shape())
-        if cur is None or c.num_round > cur.num_round:
-            shapes[c.tree_shape()] = c
-
-    def run(p: BoostParams) -> TrainResult:
-        return BoostTrainer(binned, p).fit()
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        runs = dict(zip(shapes.keys(), pool.map(run, shapes.values())))
-    out = []
-    for c in candidates:
-        full = runs[c.tree_shape()]
-        model = BoostedTreesModel(c, full.model.base_score, full.model.trees[: c.num_round], full.model.n_features)
-        out.append(TrainResult(model, full.metrics[: c.num_round + 1]))
-    return out
-
-
-def grid_search_table(rows: DataFrame, candidates: list[BoostParams], seed: int = SPLIT_SEED,
-                      train_share: float = TRAIN_SHARE, parallelism: int = 2
+def grid_search_table(spark: SparkSession, folder: str, candidates: list[BoostParams],
+                      seed: int = SPLIT_SEED, train_share: float = TRAIN_SHARE, parallelism: int = 2
                       ) -> tuple[list[tuple], BoostedTreesModel, int, int]:
-    """Holdout search over ``candidates`` and a refit of the best on all rows.
+    """Holdout search over ``candidates`` on one seeded split and a refit of the best on all rows.
 
-    Returns (per-candidate rows, refitted best model, training rows, validation rows).
+    Candidates that differ only in tree count share one run. Returns (per-candidate
+    rows, refitted best model, training rows, validation rows).
     """
-    split = split_by_ratio(rows, LINE_KEYS, train_share, seed).withColumn("y", F.col("log_sales").cast("double"))
-    max_bin = {c.max_bin for c in candidates}
-    if len(max_bin) != 1:
-        raise ValueError("candidates must share max_bin")
-    binned = bin_features(split, "features", "y", LINE_KEYS, max_bin.pop(), "is_train")
+    data = fit_store.sales_dataset(spark, folder, (seed, train_share))
     try:
-        results = fit_candidates(binned, candidates, parallelism)
-        n_train, n_valid = binned.train_rows, binned.validation_rows
+        fits = fit_store.fit_longest_first(spark, data, candidates, parallelism)
     finally:
-        binned.release()
-    scores = [r.metrics[-1].validation_loss for r in results]
+        data.release()
+    scores = [r.metrics[-1].validation_loss for r, _, _ in fits]
     best = min(range(len(scores)), key=lambda i: (scores[i], i))
     table = [(i, c.num_round, float(c.eta), c.max_depth, float(c.subsample), scores[i], i == best)
              for i, c in enumerate(candidates)]
-    refit = train(split, candidates[best], "features", "y", LINE_KEYS).model
-    return table, refit, n_train, n_valid
+    refit, _ = fit_sales_regressor(spark, folder, candidates[best])
+    return table, refit, fits[0][1], fits[0][2]
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation RMSE of each grid candidate and the chosen one."""
-    rows, _ = training_rows(spark, folder)
-    table, _, _, _ = grid_search_table(rows, param_grid_build())
+    """Validation RMSE of each grid candidate and the chosen one (refitted on all rows)."""
+    table, _, _, _ = grid_search_table(spark, folder, param_grid_build())
     return spark.createDataFrame([(c, r, e, v, b) for c, r, e, _, _, v, b in table],
                                  "candidate int, num_round int, eta double, validation_rmse double, is_best boolean")
 
 
-def run_sales_model_job(spark: SparkSession, store_days: DataFrame, store_master: DataFrame, out: str,
+def run_sales_model_job(spark: SparkSession, folder: str, out: str,
                         candidates: list[BoostParams] | None = None) -> DataFrame:
-    """The whole sales job over given inputs; writes everything under ``out``.
+    """The whole sales job over the tables in ``folder``; writes everything under ``out``.
 
-    Builds the feature table (invalid rows set aside in ``out/rejected``), tunes by
+    Builds the feature table (invalid rows set aside with their reason), tunes by
     holdout RMSE, refits the best candidate on all rows and saves the encoding and
     trees together under ``out/model``; the candidate table goes to ``out/candidates``.
     """
-    valid, rejected = feat.prepare_feature_rows(store_days, store_master)
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    encoding = feat.fit_encoding(valid)
-    rows = cut_lineage(feat.encode_sales_rows(valid, encoding).select(*LINE_KEYS, "store_id", "features", "log_sales"))
-    table, refit, n_train, n_valid = grid_search_table(rows, candidates or param_grid_build())
+    _, encoding = training_rows(spark, folder)
+    table, refit, n_train, n_valid = grid_search_table(spark, folder, candidates or param_grid_build())
     encoding.save(spark, f"{out}/model/encoding")
     refit.save(spark, f"{out}/model/trees")
     result = spark.createDataFrame(
@@ -256,8 +195,7 @@ def sales_model_job(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.parquet(f"{out}/candidates")
     except Exception:  # no saved run yet
         pass
-    return run_sales_model_job(spark, read_table(spark, folder, STORE_DAYS),
-                               read_table(spark, folder, STORE_MASTER), out)
+    return run_sales_model_job(spark, folder, out)
 
 
 def score_forecasts(spark: SparkSession, requests: DataFrame, store_master: DataFrame, model_dir: str

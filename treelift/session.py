@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,30 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``, once per context.
+
+    Python user functions defined in this package are pickled by reference, so a
+    worker must be able to import it; the package is zipped and distributed with
+    ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    with _ship_lock:
+        if key in _shipped:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="treelift-pyfiles-")
+        archive = shutil.make_archive(os.path.join(staging, "treelift"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="treelift")
+        sc.addPyFile(archive)
+        _shipped.add(key)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
