@@ -21,7 +21,7 @@ On Spark:
    aggregated; its sibling is the parent minus it.
 4. **Margins are updated after each tree** in a new cached table, whose
    materialising pass also yields the training and validation loss. The lineage
-   is cut with a reliable checkpoint every few trees.
+   is cut with a reliable checkpoint after every tree.
 5. **Subsampling** draws each row from a hash of seed, tree number and row id, so
    a retried task draws the same rows.
 """
@@ -43,8 +43,9 @@ from treelift.session import cut_lineage
 
 # Relative tolerance within which split gains count as tied.
 GAIN_TIE_TOLERANCE = 1e-9
-# Trees grown between reliable checkpoints of the margin table.
-CHECKPOINT_EVERY = 10
+# Trees grown between reliable checkpoints of the margin table. Each checkpoint
+# leaves the next tree a shallow plan and makes the margins survive executor loss.
+CHECKPOINT_EVERY = 3
 # Accuracy of the quantile sketches that place cut values.
 QUANTILE_ACCURACY = 10000
 # Rows per partition of the training table: each tree level scans it once, so few,
@@ -252,15 +253,20 @@ class BoostTrainer:
         draw = f"(shiftrightunsigned(xxhash64({int(self.p.seed)}, __r, __rid), 11) / 9007199254740992.0D)"
         return f"(__train AND {draw} < {_num(self.p.subsample)})"
 
-    def _route_columns(self, grow: _Growth) -> list[str]:
-        """Lateral projections giving ``__n{D}``, the node each row reaches."""
+    def _routed(self, cur: DataFrame, grow: _Growth, levels: int) -> DataFrame:
+        """``cur`` with ``__n{levels}``, the node each row reaches after ``levels`` steps.
+
+        One plain projection per level; each reads the previous level's node, so
+        Spark computes every level once, all inside one generated-code stage.
+        """
         feat, cut, left, right = grow.arrays()
-        cols = [f"array({', '.join(_bin_col(i) for i in range(self.n_features))}) AS __bins"]
-        for d in range(1, self.p.max_depth + 1):
+        out = cur.selectExpr("*", f"array({', '.join(_bin_col(i) for i in range(self.n_features))}) AS __bins")
+        for d in range(1, levels + 1):
             n = f"__n{d - 1} + 1"
-            cols.append(f"CASE WHEN element_at(__bins, element_at({feat}, {n}) + 1) < element_at({cut}, {n}) "
-                        f"THEN element_at({left}, {n}) ELSE element_at({right}, {n}) END AS __n{d}")
-        return cols
+            out = out.select("*", F.expr(
+                f"CASE WHEN element_at(__bins, element_at({feat}, {n}) + 1) < element_at({cut}, {n}) "
+                f"THEN element_at({left}, {n}) ELSE element_at({right}, {n}) END").alias(f"__n{d}"))
+        return out
 
     def _hist_keys(self) -> str:
         nf, nb = self.n_features, self.n_bins
@@ -279,13 +285,11 @@ class BoostTrainer:
         hh[k[keep]] = b[keep]
         return hg.reshape(n_slots, self.n_features, self.n_bins), hh.reshape(n_slots, self.n_features, self.n_bins)
 
-    def _histograms(self, cur: DataFrame, grow: _Growth, targets: dict[int, int], rnd: int):
+    def _histograms(self, cur: DataFrame, grow: _Growth, targets: dict[int, int], depth: int):
         g, h = self._grad_hess()
-        bins = [_bin_col(i) for i in range(self.n_features)]
-        last = f"__n{self.p.max_depth}"
-        staged = cur.selectExpr("*", *self._route_columns(grow),
-                                f"CASE WHEN {self._sampled()} THEN element_at({grow.slots(targets)}, {last} + 1) "
-                                f"ELSE -1 END AS __node")
+        staged = self._routed(cur, grow, depth).select(
+            "*", F.expr(f"CASE WHEN {self._sampled()} THEN element_at({grow.slots(targets)}, __n{depth} + 1) "
+                        f"ELSE -1 END").alias("__node"))
         hist = (staged.selectExpr(f"explode(CASE WHEN __node >= 0 THEN {self._hist_keys()} END) AS k",
                                   f"{g} AS a", f"{h} AS b")
                 .groupBy("k").agg(F.expr("sum(a) AS a"), F.expr("sum(b) AS b"))).toArrow()
@@ -390,7 +394,7 @@ class BoostTrainer:
                 derive.append((small, big, (ng, nh)))
             if not targets:
                 break
-            sg, sh = self._histograms(cur, grow, targets, rnd)
+            sg, sh = self._histograms(cur, grow, targets, depth + 1)
             nxt = {}
             for small, big, (pg, ph) in derive:
                 slot = targets[small]
@@ -419,8 +423,9 @@ class BoostTrainer:
         try:
             for rnd in range(rounds + 1):
                 if pending is not None:
-                    routed = cur.selectExpr("*", *self._route_columns(pending))
-                    leaf = f"element_at({pending.weights()}, __n{self.p.max_depth} + 1)"
+                    levels = pending.tree.depth()
+                    routed = self._routed(cur, pending, levels)
+                    leaf = f"element_at({pending.weights()}, __n{levels} + 1)"
                     nxt = routed.selectExpr(*self.columns, f"__m + {_num(self.p.eta)} * {leaf} AS __m",
                                             "__r + 1 AS __r")
                     if rnd % CHECKPOINT_EVERY == 0:
