@@ -45,7 +45,7 @@ from treelift.session import cut_lineage
 GAIN_TIE_TOLERANCE = 1e-9
 # Trees grown between reliable checkpoints of the margin table. Each checkpoint
 # leaves the next tree a shallow plan and makes the margins survive executor loss.
-CHECKPOINT_EVERY = 3
+CHECKPOINT_EVERY = 1
 # Accuracy of the quantile sketches that place cut values.
 QUANTILE_ACCURACY = 10000
 # Rows per partition of the training table: each tree level scans it once, so few,
