@@ -44,3 +44,13 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, fn, sql):
     folder = f"{data_root}/{scale}"
     assert_same(fn(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("name", ["regression", "logistic"])
+def test_depth_one_rounds_match_reference_sql(spark, data_root, name):
+    from treelift.plans import sales_model
+
+    folder = f"{data_root}/sf0.001"
+    fn = getattr(sales_model, f"depth_one_{name}_rounds")
+    sql = getattr(sales_model, f"DEPTH_ONE_{name.upper()}_ROUNDS_SQL")
+    assert_same(fn(spark, folder), folder, sql)

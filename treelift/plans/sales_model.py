@@ -14,7 +14,7 @@ from treelift.operators import features as feat
 from treelift.operators.stats import rmse
 from treelift.plans import fit_store
 from treelift.plans import screening as screening_plans
-from treelift.plans.sales_features import sales_features
+from treelift.plans.sales_features import FEATURE_ROWS_CTES_SQL, sales_features
 from treelift.session import checkpoint_root
 from treelift.sources.tables import FORECAST_REQUESTS, SCREENING, STORE_MASTER, read_table
 
@@ -220,3 +220,69 @@ def write_forecasts(spark: SparkSession, folder: str, model_dir: str, out: str)
     score_forecasts(spark, read_table(spark, folder, FORECAST_REQUESTS), read_table(spark, folder, STORE_MASTER),
                     model_dir).write.mode("overwrite").parquet(out)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the depth-one rounds: the split search, tie
+# rule, leaf weights and loss of each round written out as window sums.
+# ---------------------------------------------------------------------------
+
+def _depth_one_round_sql(r: int, logistic: bool) -> str:
+    prev = f"m{r - 1}"
+    p = f"(1.0 / (1.0 + exp(-{prev}.m)))"
+    g = f"({p} - {prev}.y)" if logistic else f"({prev}.m - {prev}.y)"
+    h = f"({p} * (1.0 - {p}))" if logistic else "1.0"
+    return f"""
+gh{r} AS (SELECT id, {g} AS g, {h} AS h FROM {prev}),
+cells{r} AS (SELECT x.slot, x.v, sum(gh.g) AS gs, sum(gh.h) AS hs FROM xs x JOIN gh{r} gh USING (id) GROUP BY 1, 2),
+tot{r} AS (SELECT sum(g) AS gt, sum(h) AS ht FROM gh{r}),
+cand{r} AS (
+  SELECT slot, v AS threshold,
+         sum(gs) OVER w - gs AS gl, sum(hs) OVER w - hs AS hl
+  FROM cells{r} WINDOW w AS (PARTITION BY slot ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+gain{r} AS (
+  SELECT c.slot, c.threshold, c.gl, c.hl, t.gt - c.gl AS gr, t.ht - c.hl AS hr,
+         0.5 * (c.gl * c.gl / (c.hl + 1) + (t.gt - c.gl) * (t.gt - c.gl) / (t.ht - c.hl + 1)
+                - t.gt * t.gt / (t.ht + 1)) AS gain
+  FROM cand{r} c, tot{r} t WHERE c.hl >= 1 AND t.ht - c.hl >= 1),
+ok{r} AS (SELECT * FROM gain{r} WHERE gain > 0),
+best{r} AS (SELECT * FROM ok{r} WHERE gain >= (SELECT max(gain) FROM ok{r}) * (1 - 1e-9)
+            ORDER BY slot, threshold LIMIT 1),
+tree{r} AS (
+  SELECT {r} AS round, b.slot, b.threshold, b.gain,
+         CASE WHEN b.slot IS NULL THEN -t.gt / (t.ht + 1) ELSE -b.gl / (b.hl + 1) END AS left_weight,
+         CASE WHEN b.slot IS NULL THEN NULL ELSE -b.gr / (b.hr + 1) END AS right_weight
+  FROM tot{r} t LEFT JOIN best{r} b ON TRUE),
+m{r} AS (
+  SELECT a.id, a.y, a.x,
+         a.m + 0.3 * CASE WHEN t.slot IS NULL OR a.x[t.slot + 1] < t.threshold THEN t.left_weight
+                          ELSE t.right_weight END AS m
+  FROM {prev} a, tree{r} t)"""
+
+
+def _depth_one_sql(rows_sql: str, logistic: bool) -> str:
+    loss = ("avg(greatest(m, 0) + ln(1 + exp(-abs(m))) - y * m)" if logistic else "sqrt(avg((m - y) * (m - y)))")
+    metric = "logloss" if logistic else "rmse"
+    start = "0.0" if logistic else "(SELECT avg(y) FROM base)"
+    return (rows_sql + f""",
+base AS (SELECT row_number() OVER () AS id, x, y FROM src),
+xs AS (SELECT id, unnest(range(len(x))) AS slot, unnest(x) AS v FROM base),
+m0 AS (SELECT id, y, x, {start} AS m FROM base),"""
+            + ",".join(_depth_one_round_sql(r, logistic) for r in (1, 2)) + f"""
+SELECT t.round::INT AS round, t.slot::INT AS slot, t.threshold, t.gain, t.left_weight, t.right_weight,
+       (SELECT {loss} FROM m1)::DOUBLE AS {metric}
+FROM tree1 t
+UNION ALL
+SELECT t.round::INT, t.slot::INT, t.threshold, t.gain, t.left_weight, t.right_weight,
+       (SELECT {loss} FROM m2)::DOUBLE
+FROM tree2 t""")
+
+
+DEPTH_ONE_REGRESSION_ROUNDS_SQL = _depth_one_sql(
+    "WITH " + FEATURE_ROWS_CTES_SQL + ", src AS (SELECT features AS x, log_sales::DOUBLE AS y FROM features)",
+    logistic=False)
+
+DEPTH_ONE_LOGISTIC_ROUNDS_SQL = _depth_one_sql(
+    "WITH src AS (SELECT [visits::DOUBLE, glucose::DOUBLE, pressure::DOUBLE, skinfold::DOUBLE, insulin::DOUBLE, "
+    "mass_index, family_score, age::DOUBLE] AS x, outcome::DOUBLE AS y FROM screening)",
+    logistic=True)
