@@ -6,12 +6,12 @@ logic a user brings along. All of them move data through Arrow batches.
 A whole-group function cannot hold a hot group in one task, so the grouped form
 is split into three user functions that Spark distributes:
 
-* ``summarize(frame) -> frame`` folds one chunk of a group into partial state,
+* ``summarize(frame) -> frame`` folds a batch into one partial state per key,
 * ``merge(frame) -> frame`` combines the partial states of one group,
 * ``apply(frame) -> frame`` maps rows that carry their group's merged state.
 
-Chunks are the rows of a key within one Arrow batch, so a key holding a third of
-all rows is folded by every task that reads it, never gathered in one. Any
+A key holding a third of all rows is folded by every task that reads it, never
+gathered in one. Any
 function of a group that is a fold followed by a map (means, deviations, shares
 of totals, histogram ranks) fits this shape.
 """
@@ -48,19 +48,18 @@ def grouped_map(df: DataFrame, keys: Sequence[str],
                 broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """Apply a group function given as summarize / merge / apply (see module doc).
 
-    ``summarize`` runs on the rows of one key within one Arrow batch (a map-side
-    partial fold), ``merge`` on the partial states of one key, which number at
-    most the batches holding that key, and ``apply`` on any batch of rows that
-    carry their key's merged state. ``summary_schema`` and ``merged_schema`` must
-    start with the key columns.
+    ``summarize`` folds one Arrow batch into one partial state per key it holds
+    (a map-side partial fold), ``merge`` combines the partial states of one key,
+    which number at most the batches holding that key, and ``apply`` maps any
+    batch of rows that carry their key's merged state. ``summary_schema`` and
+    ``merged_schema`` must start with the key columns.
     """
     keys = list(keys)
     ship_package(df.sparkSession)
 
     def _partials(batches):
         for pdf in batches:
-            for _, chunk in pdf.groupby(keys, sort=False, dropna=False):
-                yield summarize(chunk)
+            yield summarize(pdf)
 
     partial = df.mapInPandas(_partials, summary_schema)
     merged = partial.groupBy(*keys).applyInPandas(merge, merged_schema)
@@ -76,15 +75,17 @@ def grouped_map(df: DataFrame, keys: Sequence[str],
 # --- the standardisation used by the sales reports, written as user functions ---
 
 def zscore_summarize(value: str, keys: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Partial count, mean and sum of squared deviations of one chunk."""
+    """Per key of a batch: count, mean and sum of squared deviations."""
+    keys = list(keys)
+
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf[value].astype("float64").to_numpy()
-        n = len(v)
-        mean = float(v.mean()) if n else 0.0
-        m2 = float(((v - mean) ** 2).sum()) if n else 0.0
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(n=[n], mean=[mean], m2=[m2])
-        return pd.DataFrame(out)
+        v = pdf[keys].copy()
+        v["__v"] = pdf[value].astype("float64")
+        grouped = v.groupby(keys, sort=False, dropna=False)["__v"]
+        out = grouped.agg(n="count", mean="mean").reset_index()
+        dev = v["__v"] - grouped.transform("mean")
+        out["m2"] = (dev * dev).groupby([v[k] for k in keys], sort=False, dropna=False).sum().to_numpy()
+        return out[[*keys, "n", "mean", "m2"]]
     return fn
 
 

@@ -19,11 +19,16 @@ PROMO2_START_COLUMNS = ("promo2_since_week", "promo2_since_year")
 def distinct_lines(store_days: DataFrame) -> DataFrame:
     """One row per landed line (source_file, line_no).
 
-    Re-landed copies agree in every column, so keeping any one of them is exact.
-    The shuffle is keyed by line identity, which spreads evenly however hot a
-    store is.
+    Re-landed copies agree in every column, so distinct rows are distinct lines.
+    Grouping on whole rows runs as a hash aggregate (keeping the first of each
+    key would need a sort-based one for text columns), and the shuffle is keyed by
+    line identity among other columns, which spreads evenly however hot a store is.
+    Callers may project first; the line key must be among the kept columns.
     """
-    return store_days.dropDuplicates(list(LINE_KEY))
+    missing = [k for k in LINE_KEY if k not in store_days.columns]
+    if missing:
+        raise ValueError(f"line key columns missing: {missing}")
+    return store_days.distinct()
 
 
 def fill_missing_sentinel(stores: DataFrame, columns: Iterable[str] = SENTINEL_COLUMNS,

@@ -186,19 +186,32 @@ class SalesFeatureEncoding:
         return cls(float(row["mean_distance"]), int(row["row_count"]), vocab)
 
 
+_DISTANCE_ENTRY = "__distance__"
+
+
 def fit_encoding(valid_rows: DataFrame) -> SalesFeatureEncoding:
-    """Fit the imputation mean and vocabularies on valid feature rows.
+    """Fit the imputation mean and vocabularies on valid feature rows in one pass.
 
-    Raises ``NoTrainingRowsError`` when there are none.
+    Each row contributes one (column, label) entry per category column and one
+    distance entry; a single partial aggregation counts labels and sums distances.
+    Raises ``NoTrainingRowsError`` when there are no rows.
     """
-    stats = distance_mean(valid_rows).first()
-    if stats is None or stats["row_count"] == 0:
+    entries = [F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit("")).alias("label"),
+                        F.lit(None).cast("long").alias("d")) for c in CATEGORY_COLUMNS]
+    entries.append(F.struct(F.lit(_DISTANCE_ENTRY).alias("column_name"), F.lit("").alias("label"),
+                            F.col("competition_distance").cast("long").alias("d")))
+    counts = (valid_rows.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+              .groupBy("column_name", "label")
+              .agg(F.count(F.lit(1)).alias("frequency"), F.sum("d").alias("d"))).collect()
+    distance = [r for r in counts if r["column_name"] == _DISTANCE_ENTRY]
+    if not distance or distance[0]["frequency"] == 0:
         raise NoTrainingRowsError("no training rows: cleaning left no trading row to fit on")
-    vocab_rows = category_vocabularies(valid_rows).select("column_name", "label", "label_index").collect()
-    vocab: dict[str, list[str]] = {c: [] for c in CATEGORY_COLUMNS}
-    for r in sorted(vocab_rows, key=lambda r: (r["column_name"], r["label_index"])):
-        vocab[r["column_name"]].append(r["label"])
-    return SalesFeatureEncoding(float(stats["mean_distance"]), int(stats["row_count"]), vocab)
+    n = int(distance[0]["frequency"])
+    vocab: dict[str, list[str]] = {}
+    for c in CATEGORY_COLUMNS:
+        labels = [(r["frequency"], r["label"]) for r in counts if r["column_name"] == c]
+        vocab[c] = [label for _, label in sorted(labels, key=lambda t: (-t[0], t[1].encode("utf-8")))]
+    return SalesFeatureEncoding(float(distance[0]["d"]) / n, n, vocab)
 
 
 def encode_sales_rows(valid_rows: DataFrame, encoding: SalesFeatureEncoding) -> DataFrame:
