@@ -23,7 +23,7 @@ def test_grouped_map_matches_native_on_a_hot_key(spark):
     assert got.keys() == native.keys()
     for rid, z in native.items():
         if z is None:
-            assert got[rid] is None or (isinstance(got[rid], float) and math.isnan(got[rid]))
+            assert got[rid] is None
         else:
             assert math.isclose(got[rid], z, rel_tol=1e-9, abs_tol=1e-12)
 

@@ -112,8 +112,8 @@ def zscore_apply(value: str, out: str, columns: Sequence[str]) -> Callable[[pd.D
     """z = (value - group mean) / group sample deviation; NULL when undefined or zero."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         sd = pdf["group_sd"].astype("float64")
-        z = (pdf[value].astype("float64") - pdf["group_mean"]) / sd
-        z = z.where(sd.notna() & (sd != 0))
+        z = ((pdf[value].astype("float64") - pdf["group_mean"]) / sd).astype("Float64")
+        z[~(sd.notna() & (sd != 0)).to_numpy()] = pd.NA     # NULL, not NaN, when undefined
         res = pdf[list(columns)].copy()
         res[out] = z
         return res
