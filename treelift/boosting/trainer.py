@@ -39,13 +39,17 @@ from pyspark.sql import functions as F
 
 from treelift.boosting.model import BoostedTreesModel, Tree
 from treelift.boosting.params import BoostParams
-from treelift.session import cut_lineage
+from treelift.session import remove_own_folder, work_folder, write_and_reread
 
 # Relative tolerance within which split gains count as tied.
 GAIN_TIE_TOLERANCE = 1e-9
-# Trees grown between reliable checkpoints of the margin table. Each checkpoint
-# leaves the next tree a shallow plan and makes the margins survive executor loss.
-CHECKPOINT_EVERY = 1
+# Trees grown between writes of the margin table to the shared checkpoint folder.
+# A write leaves the next tree a shallow plan (analysis time grows with plan depth,
+# which dominates small tables) and makes the margins survive executor loss; on
+# large tables the write itself dominates, so it happens every few trees.
+CHECKPOINT_EVERY = 3
+CHECKPOINT_EVERY_LARGE = 10
+LARGE_TABLE_ROWS = 5_000_000
 # Accuracy of the quantile sketches that place cut values.
 QUANTILE_ACCURACY = 10000
 # Rows per partition of the training table: each tree level scans it once, so few,
@@ -68,6 +72,7 @@ class BinnedTable:
     train_rows: int
     validation_rows: int
     train_label_mean: float
+    folder: str
 
     @property
     def n_bins(self) -> int:
@@ -75,6 +80,7 @@ class BinnedTable:
 
     def release(self) -> None:
         self.df.unpersist()
+        remove_own_folder(self.df.sparkSession, self.folder)
 
 
 @dataclass
@@ -140,16 +146,18 @@ def bin_features(df: DataFrame, features_col: str, label_col: str, key_cols: lis
                                     2 * spark.sparkContext.defaultParallelism))
     # A reliable checkpoint gives the iterations a shallow plan to start from; the
     # root node id is stored as a column so that routing code never depends on it.
-    binned = cut_lineage(wide.select("__rid", "__y", "__train", *bins, F.lit(0).alias("__n0"))
-                         .repartition(num_partitions, "__rid")).persist(StorageLevel.MEMORY_AND_DISK)
+    folder = work_folder(spark, "binned")
+    binned = write_and_reread(wide.select("__rid", "__y", "__train", *bins, F.lit(0).alias("__n0"))
+                              .repartition(num_partitions, "__rid"), folder).persist(StorageLevel.MEMORY_AND_DISK)
     stats = binned.agg(F.count(F.when(F.col("__train"), 1)).alias("n_train"),
                        F.count(F.when(~F.col("__train"), 1)).alias("n_valid"),
                        F.avg(F.when(F.col("__train"), F.col("__y"))).alias("mean_y")).first()
+    table = BinnedTable(binned, cuts, n_features, int(stats["n_train"]), int(stats["n_valid"]),
+                        float(stats["mean_y"] or 0.0), folder)
     if stats["n_train"] == 0:
-        binned.unpersist()
+        table.release()
         raise ValueError("no training rows")
-    return BinnedTable(binned, cuts, n_features, int(stats["n_train"]), int(stats["n_valid"]),
-                       float(stats["mean_y"]))
+    return table
 
 
 def _exact_cuts(rows: DataFrame, n_features: int, slots: list[int] | None) -> list[np.ndarray]:
@@ -413,12 +421,17 @@ class BoostTrainer:
     def fit(self, num_round: int | None = None) -> TrainResult:
         """Grow the trees. Each tree's margin update is materialised by the next
         tree's root pass, which also measures the loss after the previous round."""
+        spark = self.binned.df.sparkSession
         rounds = self.p.num_round if num_round is None else num_round
         base = self.base_score()
+        every = CHECKPOINT_EVERY if self.binned.train_rows + self.binned.validation_rows <= LARGE_TABLE_ROWS \
+            else CHECKPOINT_EVERY_LARGE
+        work = work_folder(spark, "margins")
         cur = self.binned.df.selectExpr(*self.columns, f"{_num(base)} AS __m", "__n0 AS __r")
         history: list[RoundMetrics] = []
         trees: list[Tree] = []
         held: list[DataFrame] = []
+        written: list[str] = []
         pending: _Growth | None = None
         try:
             for rnd in range(rounds + 1):
@@ -428,13 +441,17 @@ class BoostTrainer:
                     leaf = f"element_at({pending.weights()}, __n{levels} + 1)"
                     nxt = routed.selectExpr(*self.columns, f"__m + {_num(self.p.eta)} * {leaf} AS __m",
                                             "__r + 1 AS __r")
-                    if rnd % CHECKPOINT_EVERY == 0:
-                        nxt = cut_lineage(nxt)
+                    if rnd % every == 0:
+                        nxt = write_and_reread(nxt, f"{work}/round-{rnd}")
+                        written.append(f"{work}/round-{rnd}")
                     cur = nxt.persist(StorageLevel.MEMORY_AND_DISK)
                 root = self._root_pass(cur, rnd, with_hist=rnd < rounds)
                 for old in held:
                     old.unpersist()
                 held = [cur] if pending is not None else []
+                # Margins older than the newest written table are no longer read.
+                while len(written) > 1:
+                    remove_own_folder(spark, written.pop(0))
                 history.append(self._metrics_from(root, rnd))
                 if rnd == rounds:
                     break
@@ -443,6 +460,7 @@ class BoostTrainer:
         finally:
             for old in held:
                 old.unpersist()
+            remove_own_folder(spark, work)
         model = BoostedTreesModel(self.p.with_(num_round=rounds), base, trees, self.n_features)
         return TrainResult(model, history)
 

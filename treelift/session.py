@@ -70,6 +70,25 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/treelift-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_and_reread(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (a folder in the shared checkpoint
+    folder) and return a DataFrame reading it: durable across executor loss, with
+    a one-node plan."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this library created earlier in the same run.
+
+    Only paths made by ``work_folder`` callers are passed here, never a path that
+    came from an argument, a setting or the data.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.delete(jvm_path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return the copy.
 
