@@ -96,3 +96,16 @@ def test_encoding_round_trip(spark, tmp_path):
     _, _, enc = feat.build_sales_features(_sales(spark), stores)
     enc.save(spark, str(tmp_path / "enc"))
     assert feat.SalesFeatureEncoding.load(spark, str(tmp_path / "enc")) == enc
+
+
+def test_writers_persist_tables(spark, sf0001, tmp_path):
+    from treelift.plans import sales_features
+
+    out = str(tmp_path / "features")
+    enc = sales_features.write_sales_feature_table(spark, sf0001, out)
+    assert spark.read.parquet(f"{out}/features").count() == enc.row_count
+    assert feat.SalesFeatureEncoding.load(spark, f"{out}/encoding") == enc
+    assert set(spark.read.parquet(f"{out}/rejected").columns) >= {"source_file", "line_no", "reason"}
+    dedup = str(tmp_path / "dedup")
+    sales_features.write_store_days_dedup(spark, sf0001, dedup)
+    assert spark.read.parquet(dedup).count() == sales_features.store_days_dedup(spark, sf0001).count()

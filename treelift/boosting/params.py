@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, fields, replace
 from typing import Any
 
@@ -13,7 +12,6 @@ OBJECTIVES = {SQUARED_ERROR: SQUARED_ERROR, "reg:squarederror": SQUARED_ERROR, L
 
 # Named settings a parameter set may carry besides its columns.
 EXTRA_SETTINGS = ("lambda", "gamma", "min_child_weight", "max_bin", "seed")
-_DECIMAL = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
 
 
 @dataclass(frozen=True)
@@ -84,17 +82,6 @@ class BoostParams:
         return cls(**kw)
 
 
-def settings_reason(settings: list[tuple[str, str]] | None) -> str | None:
-    """First failing rule of a list of (name, value) settings, or None."""
-    for name, _ in settings or []:
-        if name not in EXTRA_SETTINGS:
-            return "unknown_setting"
-    for name, value in settings or []:
-        if value is None or not _DECIMAL.match(value):
-            return "bad_setting"
-    return None
-
-
 def settings_values(settings: list[tuple[str, str]] | None) -> dict[str, Any]:
     """Parse validated settings into BoostParams keyword arguments."""
     out: dict[str, Any] = {}

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, lineage cuts and sized broadcasts."""
+"""Session-level helpers: shared work folders, written-table lineage cuts and sized broadcasts."""
 
 from __future__ import annotations
 
@@ -89,16 +89,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jvm_path, True)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return the copy.
-
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a cache, and shortens the logical plan of iterative jobs.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
