@@ -83,3 +83,24 @@ def test_rerun_adds_nothing_twice(spark, tmp_path):
         csv_feeds.write_feed_load(lines, csv_feeds.SALES_FEED, table, quarantine)
     assert spark.read.parquet(table).count() == 2
     assert spark.read.parquet(quarantine).count() == 6
+
+
+def test_csv_files_read_as_numbered_lines(spark, tmp_path):
+    # CSV files made up for the test: a header, a quoted month list, a kept
+    # carriage return and a blank line.
+    folder = tmp_path / "stores"
+    folder.mkdir()
+    (folder / "a.csv").write_text(
+        "store_id,store_type,...\n"
+        '10,a,c,1880,4,2011,1,45,2009,"Jan,Apr,Jul,Oct"\n'
+        "11,d,a,,,,0,7,2013,\r\n"
+        "\n", newline="")
+    lines = csv_feeds.read_csv_lines(spark, str(folder), name_prefix="incoming/stores/")
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [("incoming/stores/a.csv", 1, "store_id,store_type,..."),
+                   ("incoming/stores/a.csv", 2, '10,a,c,1880,4,2011,1,45,2009,"Jan,Apr,Jul,Oct"'),
+                   ("incoming/stores/a.csv", 3, "11,d,a,,,,0,7,2013,\r"),
+                   ("incoming/stores/a.csv", 4, "")]
+    valid, rejected = csv_feeds.load_feed(lines, csv_feeds.STORES_FEED)
+    assert sorted(r["store_id"] for r in valid.collect()) == [10, 11]
+    assert rejected.count() == 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelift.functions.dates import strict_date
@@ -83,6 +83,26 @@ def screening_feed(column_names: list[str]) -> FeedSchema:
     return FeedSchema(SCREENING_PREFIX, fields, header=False)
 
 
+def read_csv_lines(spark: SparkSession, path: str, name_prefix: str | None = None) -> DataFrame:
+    """Lines of the text files at ``path`` as (file_name, line_no, line).
+
+    Each file is read whole (``wholetext``) so that line numbers are exact; files
+    are spread over tasks, one file per row. A final newline ends the last line
+    rather than starting an empty one; carriage returns stay in the text, as the
+    parsers expect. ``name_prefix`` replaces each file's folder, so that files
+    can be routed to a feed schema by name (for example ``incoming/sales/``).
+    """
+    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), F.col("value"))
+    name = F.element_at(F.split(F.col("path"), "/"), -1)
+    file_name = F.concat(F.lit(name_prefix), name) if name_prefix is not None else F.col("path")
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
+    lines = files.select(file_name.alias("file_name"),
+                         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
+                         (F.col("value") == "").alias("__empty"))
+    return lines.filter(~F.col("__empty")).select(
+        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def _typed(text: Column, kind: str) -> Column:
     if kind in (INT, BIGINT):
         return F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast(kind))
