@@ -85,10 +85,9 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     end = np.repeat(first[1:], count)
     at = np.arange(len(words))
     total = np.zeros(len(words), np.uint64)
-    factor = np.uint64(1)
+    factors = np.multiply.accumulate(np.full(size, _BASE))
     padded = np.concatenate((words, np.zeros(size, np.uint64)))
     for step in range(size):
-        factor = factor * _BASE
-        total += np.where(at + step < end, padded[step:step + len(words)], np.uint64(0)) * factor
+        total += np.where(at + step < end, padded[step:step + len(words)], np.uint64(0)) * factors[step]
     kept = (at + size <= end) | (at == np.repeat(first[:-1], count))
     return mix(total[kept]), np.concatenate(([0], np.cumsum(kept)))[first]
