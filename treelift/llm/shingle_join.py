@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelift.llm.common import components, join_hot, saved
-from treelift.llm.word_hashes import shingle_hashes, word_hashes
+from treelift.llm.word_hashes import parts, shingle_hashes, word_hashes
 from treelift.session import ship_package
 from treelift.sources.tables import read_table
 
@@ -44,6 +44,10 @@ _factors = np.random.default_rng(64).integers(1, 2**63, TOKENS, dtype=np.uint64)
 
 def smallest_hashes(texts: pa.Array) -> pa.Array:
     """The ``TOKENS`` tokens of each text's shingle set; null for a text without words."""
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(_smallest_hashes, parts(texts))])
+
+
+def _smallest_hashes(texts: pa.Array) -> pa.Array:
     words, first = word_hashes(texts)
     shingles, first = shingle_hashes(words, first, WORDS)
     full = np.flatnonzero(np.diff(first))
@@ -67,9 +71,11 @@ def upper_hash(shingles: np.ndarray, factor: np.uint64) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array) -> pa.Array:
     """Each text's distinct shingles as sorted 64-bit numbers."""
-    words, first = word_hashes(texts)
-    shingles, first = shingle_hashes(words, first, WORDS)
-    return pa.array([np.unique(shingles[a:b]).tobytes() for a, b in zip(first, first[1:])], pa.binary())
+    sets = []
+    for part in parts(texts):
+        shingles, first = shingle_hashes(*word_hashes(part), WORDS)
+        sets += [np.unique(shingles[a:b]).tobytes() for a, b in zip(first, first[1:])]
+    return pa.array(sets, pa.binary())
 
 
 def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

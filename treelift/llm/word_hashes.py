@@ -6,6 +6,8 @@ feed and carriage return.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -41,6 +43,16 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def parts(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """The texts in slices of about ``size`` bytes, a longer text alone: bounds what is held per slice."""
+    _, begins = utf8(texts)
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(begins, begins[low] + size, "right")) - 1)
+        yield texts.slice(low, high - low)
+        low = high
+
+
 def word_hashes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word (with the end)."""
     data, begins = utf8(column)
@@ -91,3 +103,15 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
         total += np.where(at + step < end, padded[step:step + len(words)], np.uint64(0)) * factors[step]
     kept = (at + size <= end) | (at == np.repeat(first[:-1], count))
     return mix(total[kept]), np.concatenate(([0], np.cumsum(kept)))[first]
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` consecutive words, whichever texts they belong to."""
+    count = len(words) - size + 1
+    if count < 1:
+        return np.zeros(0, np.uint64)
+    inverse = np.uint64(pow(int(_BASE), -1, 2**64))
+    powers, back = np.full(len(words), _BASE), np.full(count, inverse)
+    powers[0] = back[0] = 1
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * np.multiply.accumulate(powers))))
+    return mix((total[size:] - total[:-size]) * np.multiply.accumulate(back))
