@@ -141,7 +141,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not fields.get("warc-record-id"):
                 continue
             length = int(fields.get("content-length", 0))
-            rows.append((fields.get("warc-segment-origin-id") or fields["warc-record-id"], int(fields.get("warc-segment-number", 1)),
+            rows.append((fields.get("warc-segment-origin-id") or fields["warc-record-id"], int(fields["warc-segment-number"]) if "warc-segment-number" in fields else None,
                          int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None,
                          fields.get("warc-type"), int(fields["page-id"]) if "page-id" in fields else None, fields.get("warc-target-uri"),
                          fields.get("warc-refers-to"), fields.get("warc-payload-digest"), block[:length] if len(block) >= length else None))
@@ -172,18 +172,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     lines = spark.read.option("lineSep", VERSION).text(path).where("value <> ''")
     parsed = lines.mapInArrow(_parse, _PARSED)
+    head = ["record_type", "page_id", "url", "refers_to", "digest"]
+    # Only segmented records are moved to be joined; the others are whole as they are.
+    alone = parsed.where("number is null").select(F.col("origin").alias("record_id"), *head, F.col("block").alias("message"))
     first = F.col("number") == 1
-    head = F.struct("record_type", "page_id", "url", "refers_to", "digest")
-    joined = (parsed.groupBy("origin").agg(
+    joined = (parsed.where("number is not null").groupBy("origin").agg(
         F.sort_array(F.collect_set(F.struct("number", "block"))).alias("segments"), F.max("total").alias("total"),
-        F.max(F.when(first, head)).alias("head"), F.count_if(first).alias("copies"))
+        F.max(F.when(first, F.struct(*head))).alias("head"), F.count_if(first).alias("copies"))
         .withColumn("bytes", F.aggregate("segments", F.lit(0).cast("long"), lambda n, s: n + F.octet_length(s["block"]))))
-    whole = ((F.col("segments")[F.size("segments") - 1]["number"] == F.size("segments"))
-             & F.coalesce(F.col("total") == F.col("bytes"), F.size("segments") == 1))
+    whole = (F.col("segments")[F.size("segments") - 1]["number"] == F.size("segments")) & (F.col("total") == F.col("bytes"))
     message = F.when(whole, F.array_join(F.transform("segments", lambda s: F.hex(s["block"])), ""))
-    rows = joined.where("copies > 0").select(
-        F.col("origin").alias("record_id"), "head.*", F.unhex(message).alias("message"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return rows.drop("copy").mapInArrow(_payloads, "record_id string, record_type string, page_id long, url string, refers_to string, "
+    rows = alone.union(joined.where("copies > 0").select(
+        F.col("origin").alias("record_id"), "head.*", F.unhex(message).alias("message"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy"))
+    return rows.mapInArrow(_payloads, "record_id string, record_type string, page_id long, url string, refers_to string, "
                                         "digest string, payload binary, payload_sha1 string")
 
 
