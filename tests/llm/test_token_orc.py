@@ -8,7 +8,9 @@ from treelift.llm.common import tokenizer_file
 from treelift.llm.token_orc import read_token_files, word_memo, write_token_files
 
 TEXTS = ["Hello world, it's  me.", None, "", "  lead and trail \n", "tab\tline\n\n  x", "naïve 東京 text x  y", "a \x1c b", "<|endoftext|> in <|endoftext|>",
-         "x" * 5000, "word " * 30_000, "don't we'll  I'm", "　 wide", "A!! B!!\nC | D"]
+         "x" * 5000, "word " * 30_000, "don't we'll  I'm", "　 wide", "A!! B!!\nC | D",
+         " a", "a ", " ", "   ", "a \n b", "a\n b", "a  b", "b a\u00a0 c", "x a ", "\n",
+         "word, word. (word) word*** 3rd x2! it's, don't... ² ½ⅷ! _a_ --- a-b -a naïve; é\u0301, ٣٤."]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,7 @@ def test_words_put_together_equal_whole_texts(tokenizer):
 
 def test_small_memo_changes_nothing(tokenizer):
     memo = word_memo(tokenizer[0])
-    small = type(memo)(memo.split, memo.encode, capacity=20)
+    small = type(memo)(memo.encode, capacity=20)
     texts = [t or "" for t in TEXTS]
     assert small.ids_of(texts) == memo.ids_of(texts)
 

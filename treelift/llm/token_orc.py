@@ -7,9 +7,9 @@ stripes and row groups that hold none of the documents it looks for.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +31,68 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-# No token of a byte-level tokenizer reaches from a word into the space behind it.
-_WORD_ENDS = re.compile(r"(?<=\S)(?= \S)")
 # Texts encoded at once.
-GROUP = 64
+GROUP = 256
+
+# Marks that end a word as a token run of their own. The apostrophe isn't one, as it begins endings such as 's.
+_MARKS = ".,;:!?*$%#&|()[]{}<>/\\\"@+=~^-"
 
 _memos: dict[int, WordMemo] = {}
 
 
+class WordEncoder:
+    """Token ids of distinct words, each as little-endian 32-bit integers.
+
+    A word of letters and the marks behind it never share a token, so its letters are
+    encoded once, whichever marks follow. ``capacity`` bounds the characters kept.
+    """
+
+    def __init__(self, tokenizer_json: str, capacity: int = 3_000_000):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        # Words of letters need no rules to be found, only the model, which writes each byte as one character:
+        # visible ones as themselves, the others from code point 256 on.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
+        hidden = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+        self.written = {byte: 256 + at for at, byte in enumerate(hidden) if byte != 10}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[at for token, at in vocabulary.items() if token[0] == chr(self.written[32])]] = True
+        self.capacity, self.held = capacity, 0
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        stems = [word.rstrip(_MARKS) for word in words]
+        cut = [(stem, word[len(stem):]) if stem[1:].isalpha() else (word, "") for stem, word in zip(stems, words)]
+        new = list({part for pair in cut for part in pair if part not in self.known})
+        plain = [part for part in new if part[:1] == " " and part[1:].isalpha()]
+        self.known.update(zip(plain, self._letters(plain)))
+        others = [part for part in new if part not in self.known]
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(others, found))
+        ids = [self.known[stem] + self.known[marks] for stem, marks in cut]
+        self.held += sum(map(len, new))
+        if self.held > self.capacity:
+            self.known, self.held = {}, 0
+        return ids
+
+    def _letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of letters with a space in front, whose first token alone begins with that space."""
+        lines = ["\n".join(words[low:low + GROUP]).encode("utf-8").decode("latin-1").translate(self.written) for low in range(0, len(words), GROUP)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self.letters.encode_batch_fast(lines, add_special_tokens=False)), "<u4")
+        begins = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+        packed = ids.tobytes()
+        return (packed[a:b] for a, b in zip(begins, begins[1:]))
+
+
 def word_memo(tokenizer_json: str) -> WordMemo:
     """This process's memo for a byte-level tokenizer; special tokens in a text are ordinary text."""
     key = hash(tokenizer_json)
     if key not in _memos:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-
-        def encode(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-        _memos[key] = WordMemo(_WORD_ENDS.split, encode)
+        _memos[key] = WordMemo(WordEncoder(tokenizer_json))
     return _memos[key]
 
 
