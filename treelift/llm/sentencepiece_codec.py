@@ -30,6 +30,8 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 GROUP = 256
+# New words that the libraries are given at once: what they return is far larger than the ids.
+WORDS = 4096
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -123,7 +125,7 @@ class PieceModel:
 class Codec:
     """Encoder, decoder and parity check of one model in one process."""
 
-    def __init__(self, data: bytes, capacity: int = 6_000_000):
+    def __init__(self, data: bytes, capacity: int = 4_000_000):
         import sentencepiece
 
         self.model = PieceModel.parsed(data)
@@ -155,7 +157,9 @@ class Codec:
         split = [self.split(self.normalise(text)) if text else [] for text in texts]
         found = [list(map(self.known.get, words)) for words in split]
         new = {word for words, ids in zip(split, found) if None in ids for word, known in zip(words, ids) if known is None}
-        fresh = self._new(list(new)) if new else {}
+        fresh, listed = {}, list(new)
+        for low in range(0, len(listed), WORDS):
+            fresh |= self._new(listed[low:low + WORDS])
         self.held += sum(map(len, new))
         if self.held > self.capacity:
             self.known, self.held = {}, sum(map(len, new))
@@ -170,6 +174,10 @@ class Codec:
             same.append(agrees)
         return out, same
 
+    def forget(self) -> None:
+        """Free the memory that holds the words met so far."""
+        self.known, self.held = {}, 0
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids spell, without the prefix that encoding put in front."""
         text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -191,16 +199,18 @@ def encoded(text: Column | str, model: bytes) -> Column:
     """Struct of ``ids`` (array of int) and ``parity`` (whether SentencePiece agrees) for a text; null and empty texts have no ids."""
 
     @F.arrow_udf("ids array<int>, parity boolean")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model)
-        ids, parity = [], []
-        for low in range(0, len(texts), GROUP):
-            part, same = own.encode([t or "" for t in texts.slice(low, GROUP).to_pylist()])
-            ids += part
-            parity += same
-        ends = np.cumsum([0, *[len(x) // 4 for x in ids]])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-        return pa.StructArray.from_arrays([lists, pa.array(parity, pa.bool_())], ["ids", "parity"])
+        for texts in batches:
+            ids, parity = [], []
+            for low in range(0, len(texts), GROUP):
+                part, same = own.encode([t or "" for t in texts.slice(low, GROUP).to_pylist()])
+                ids += part
+                parity += same
+            ends = np.cumsum([0, *[len(x) // 4 for x in ids]])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            yield pa.StructArray.from_arrays([lists, pa.array(parity, pa.bool_())], ["ids", "parity"])
+        own.forget()  # the process may go on with other work
 
     return encode(text)
 

@@ -33,6 +33,8 @@ ORC_OPTIONS = {
 }
 # Texts encoded at once.
 GROUP = 256
+# New words that the library is given at once: what it returns is far larger than the ids.
+WORDS = 4096
 
 # Marks that end a word as a token run of their own. The apostrophe isn't one, as it begins endings such as 's.
 _MARKS = ".,;:!?*$%#&|()[]{}<>/\\\"@+=~^-"
@@ -71,8 +73,9 @@ class WordEncoder:
         plain = [part for part in new if part[:1] == " " and part[1:].isalpha()]
         self.known.update(zip(plain, self._letters(plain)))
         others = [part for part in new if part not in self.known]
-        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self.known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(others, found))
+        for low in range(0, len(others), WORDS):
+            found = self.tokenizer.encode_batch_fast(others[low:low + WORDS], add_special_tokens=False)
+            self.known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(others[low:low + WORDS], found))
         ids = [self.known[stem] + self.known[marks] for stem, marks in cut]
         self.held += sum(map(len, new))
         if self.held > self.capacity:
