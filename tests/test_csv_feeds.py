@@ -104,3 +104,14 @@ def test_csv_files_read_as_numbered_lines(spark, tmp_path):
     valid, rejected = csv_feeds.load_feed(lines, csv_feeds.STORES_FEED)
     assert sorted(r["store_id"] for r in valid.collect()) == [10, 11]
     assert rejected.count() == 0
+
+
+def test_long_and_odd_lines_split_in_linear_time(spark):
+    # Lines made up for this test: many quoted pieces, a megabyte of commas, unbalanced quotes.
+    from pyspark.sql import functions as F
+
+    from treelift.sources.csv_feeds import split_fields
+
+    lines = {'"a,b",' * 20_000: 20_001, "," * 1_000_000: 1_000_001, 'a,"b,c",d': 3, 'a,b"c,d': 2, "": 1, "a,b\r": 2}
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", F.size(split_fields(F.col("line"))).alias("n")).collect()
+    assert {r.line: r.n for r in found} == lines

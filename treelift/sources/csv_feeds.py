@@ -21,16 +21,26 @@ SALES_PREFIX = "incoming/sales/"
 STORES_PREFIX = "incoming/stores/"
 SCREENING_PREFIX = "incoming/screening/"
 
-# Split on a comma only when an even number of quotes follows it (outside quotes).
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
-_DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+# Stands for a comma within quotes while a line is split; no text line holds it.
+_QUOTED_COMMA = "\x01"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
+_DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 
 # Field kinds: required integer types, integers with an empty-means-minus-one rule,
 # integers only required when a flag is set, decimals, exact dates and free text.
 INT, BIGINT, DOUBLE, DATE, TEXT = "int", "bigint", "double", "date", "text"
 
 
+def split_fields(text: Column) -> Column:
+    """The fields of a CSV line without their quotes, in time that grows with its length only.
+
+    A comma ends a field when an even number of quotes follows it.
+    """
+    backwards = F.reverse(F.split(text, '"', -1))
+    guarded = F.reverse(F.transform(backwards, lambda piece, after: F.when(after % 2 == 1, F.translate(piece, ",", _QUOTED_COMMA)).otherwise(piece)))
+    return F.transform(F.split(F.array_join(guarded, ""), ",", -1), lambda field: F.translate(field, _QUOTED_COMMA, ","))
+
+
 @dataclass(frozen=True)
 class Field:
     name: str
@@ -150,8 +160,8 @@ def parse_feed(feed_lines: DataFrame, schema: FeedSchema) -> DataFrame:
     lines = feed_lines.filter(F.col("file_name").startswith(schema.prefix) & (F.col("line") != ""))
     if schema.header:
         lines = lines.filter(F.col("line_no") != 1)
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    parts = F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), lambda p: F.regexp_replace(p, '"', ""))
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    parts = split_fields(text)
     staged = lines.select("file_name", "line_no", parts.alias("__parts"))
     checks, values = _field_checks(schema, F.col("__parts"))
     count_ok = F.size("__parts") == len(schema.fields)
