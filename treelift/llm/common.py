@@ -20,7 +20,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     were numbered or sampled stay as they were.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
