@@ -125,7 +125,7 @@ class PieceModel:
 class Codec:
     """Encoder, decoder and parity check of one model in one process."""
 
-    def __init__(self, data: bytes, capacity: int = 4_000_000):
+    def __init__(self, data: bytes, capacity: int = 2_000_000):
         import sentencepiece
 
         self.model = PieceModel.parsed(data)
@@ -242,7 +242,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         ends = np.cumsum([0, *np.asarray(lists.value_lengths().fill_null(0))])
         prefix = own.model.dummy_prefix
         return pa.array([own.decode(flat[a:b]) == own.normalise(text or "").replace(MARKER, " ")[bool(prefix and text):]
-                         for a, b, text in zip(ends, ends[1:], texts.to_pylist())], pa.bool_())
+                         for a, b, text in zip(ends, ends[1:], (t.as_py() for t in texts))], pa.bool_())
 
     coded = docs.select("doc_id", "text", encoded("text", model).alias("coded"))
     return coded.select("doc_id", F.col("coded.ids").alias("ids"), F.size("coded.ids").cast("long").alias("n_ids"), F.col("coded.parity").alias("parity"),
