@@ -154,7 +154,11 @@ class Codec:
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
         """Ids of each text as little-endian 32-bit integers, and whether SentencePiece agrees on all its words."""
-        split = [self.split(self.normalise(text)) if text else [] for text in texts]
+        return self.encode_normal(list(map(self.normalise, texts)))
+
+    def encode_normal(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """The same for texts that the normaliser has already been through."""
+        split = [self.split(text) if text else [] for text in texts]
         found = [list(map(self.known.get, words)) for words in split]
         new = {word for words, ids in zip(split, found) if None in ids for word, known in zip(words, ids) if known is None}
         fresh, listed = {}, list(new)
@@ -174,6 +178,10 @@ class Codec:
             same.append(agrees)
         return out, same
 
+    def spells(self, ids: bytes, normal: str) -> bool:
+        """Whether ids, as ``encode`` gives them, decode to a normalised text."""
+        return self.decode(np.frombuffer(ids, "<i4")) == normal.replace(MARKER, " ")[self.model.dummy_prefix:]
+
     def forget(self) -> None:
         """Free the memory that holds the words met so far."""
         self.known, self.held = {}, 0
@@ -196,25 +204,32 @@ def codec(data: bytes) -> Codec:
 
 
 def encoded(text: Column | str, model: bytes) -> Column:
-    """Struct of ``ids`` (array of int) and ``parity`` (whether SentencePiece agrees) for a text; null and empty texts have no ids."""
+    """Struct of ``ids`` (array of int), ``parity`` (whether SentencePiece agrees) and ``round_trip``
+    (whether the ids decode to the normalised text) for a text; null and empty texts have no ids.
 
-    @F.arrow_udf("ids array<int>, parity boolean")
+    One function does all three, so that a task needs one Python process and a text is sent to it once.
+    """
+
+    @F.arrow_udf("ids array<int>, parity boolean, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model)
         for texts in batches:
-            ids, parity = [], []
-            for low in range(0, len(texts), GROUP):
-                part, same = own.encode([t or "" for t in texts.slice(low, GROUP).to_pylist()])
-                ids += part
-                parity += same
-            ends = np.cumsum([0, *[len(x) // 4 for x in ids]])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.StructArray.from_arrays([lists, pa.array(parity, pa.bool_())], ["ids", "parity"])
+            parts = [_encoded_part(own, texts.slice(low, GROUP)) for low in range(0, len(texts), GROUP)]
+            yield pa.concat_arrays(parts or [_encoded_part(own, texts)])
         own.forget()  # the process may go on with other work
 
     return encode(text)
 
 
+def _encoded_part(own: Codec, texts: pa.Array) -> pa.StructArray:
+    normal = [own.normalise(text or "") for text in texts.to_pylist()]
+    ids, parity = own.encode_normal(normal)
+    ends = np.cumsum([0, *[len(x) // 4 for x in ids]])
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+    return pa.StructArray.from_arrays([lists, pa.array(parity, pa.bool_()), pa.array(map(own.spells, ids, normal), pa.bool_())],
+                                      ["ids", "parity", "round_trip"])
+
+
 def decoded(ids: Column | str, model: bytes) -> Column:
     """The text that an array of ids spells; null gives an empty text."""
 
@@ -236,17 +251,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("boolean")
-    def spells(lists: pa.Array, texts: pa.Array) -> pa.Array:
-        own, flat = codec(model), np.asarray(lists.flatten())
-        ends = np.cumsum([0, *np.asarray(lists.value_lengths().fill_null(0))])
-        prefix = own.model.dummy_prefix
-        return pa.array([own.decode(flat[a:b]) == own.normalise(text or "").replace(MARKER, " ")[bool(prefix and text):]
-                         for a, b, text in zip(ends, ends[1:], (t.as_py() for t in texts))], pa.bool_())
-
-    coded = docs.select("doc_id", "text", encoded("text", model).alias("coded"))
-    return coded.select("doc_id", F.col("coded.ids").alias("ids"), F.size("coded.ids").cast("long").alias("n_ids"), F.col("coded.parity").alias("parity"),
-                        spells("coded.ids", "text").alias("round_trip"))
+    coded = docs.select("doc_id", encoded("text", model).alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").cast("long").alias("n_ids"), "coded.parity", "coded.round_trip")
 
 
 def piece_documents(spark: SparkSession, folder: str, model: str = "piece_bpe_32k.model") -> DataFrame:
