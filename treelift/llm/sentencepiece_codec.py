@@ -125,7 +125,7 @@ class PieceModel:
 class Codec:
     """Encoder, decoder and parity check of one model in one process."""
 
-    def __init__(self, data: bytes, capacity: int = 2_000_000):
+    def __init__(self, data: bytes, capacity: int = 6_000_000):
         import sentencepiece
 
         self.model = PieceModel.parsed(data)
@@ -138,8 +138,9 @@ class Codec:
         inner = any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece, _, kind in self.model.pieces if kind == NORMAL)
         self.split = (lambda text: [text]) if inner else re.compile(f"(?<=[^{MARKER}])(?={MARKER})").split
         self.capacity, self.held = capacity, 0
-        # Ids of each word as 32-bit integers, with one byte more if SentencePiece gives others.
+        # Ids of each word as 32-bit integers, and the words for which SentencePiece gives others.
         self.known: dict[str, bytes] = {}
+        self.disputed: set[str] = set()
 
     def _new(self, words: list[str]) -> dict[str, bytes]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -149,8 +150,8 @@ class Codec:
         prefix = self.model.dummy_prefix
         theirs = self.reference.encode([word.replace(MARKER, " ")[prefix:] for word in words], num_threads=1)
         marker = [self.reference.piece_to_id(MARKER)]
-        return {word: packed[4 * a:4 * b] + b"!" * (own != (marker if prefix and word == MARKER else other))
-                for word, a, b, own, other in zip(words, ends, ends[1:], ids, theirs)}
+        self.disputed.update(word for word, own, other in zip(words, ids, theirs) if own != (marker if prefix and word == MARKER else other))
+        return {word: packed[4 * a:4 * b] for word, a, b in zip(words, ends, ends[1:])}
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
         """Ids of each text as little-endian 32-bit integers, and whether SentencePiece agrees on all its words."""
@@ -164,19 +165,14 @@ class Codec:
         fresh, listed = {}, list(new)
         for low in range(0, len(listed), WORDS):
             fresh |= self._new(listed[low:low + WORDS])
+        for words, ids in zip(split, found):
+            if None in ids:
+                ids[:] = [fresh[word] if known is None else known for word, known in zip(words, ids)]
         self.held += sum(map(len, new))
         if self.held > self.capacity:
             self.known, self.held = {}, sum(map(len, new))
         self.known.update(fresh)
-        out, same = [], []
-        for words, ids in zip(split, found):
-            if None in ids:
-                ids = [fresh[word] if known is None else known for word, known in zip(words, ids)]
-            joined = b"".join(ids)
-            agrees = len(joined) % 4 == 0 and not any(len(x) % 4 for x in ids)
-            out.append(joined if agrees else b"".join(x[:len(x) // 4 * 4] for x in ids))
-            same.append(agrees)
-        return out, same
+        return list(map(b"".join, found)), [not self.disputed or self.disputed.isdisjoint(words) for words in split]
 
     def spells(self, ids: bytes, normal: str) -> bool:
         """Whether ids, as ``encode`` gives them, decode to a normalised text."""
