@@ -142,8 +142,7 @@ def bin_features(df: DataFrame, features_col: str, label_col: str, key_cols: lis
             for i in range(n_features)]
     if num_partitions is None:
         n_rows = df.count()
-        num_partitions = max(1, min(math.ceil(n_rows / ROWS_PER_PARTITION),
-                                    2 * spark.sparkContext.defaultParallelism))
+        num_partitions = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
     # A reliable checkpoint gives the iterations a shallow plan to start from; the
     # root node id is stored as a column so that routing code never depends on it.
     folder = work_folder(spark, "binned")

@@ -4,25 +4,27 @@ Many reports use the same fitted artefacts: the holdout error, the tuning grid a
 the parameter-set sweep all grow trees of the same shape on the same seeded
 split, and a run of n trees answers every request for fewer trees (its prefix).
 Runs are therefore saved under the shared checkpoint folder, keyed by the
-training data and the tree shape, and loaded instead of refitted. The feature
-table is saved the same way, once per input folder.
+files of the training data and the tree shape, and loaded instead of refitted. The feature
+table is saved the same way, once per state of the input files.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treelift import __version__
 from treelift.boosting.model import BoostedTreesModel
 from treelift.boosting.params import BoostParams
 from treelift.boosting.trainer import BinnedTable, BoostTrainer, RoundMetrics, TrainResult, bin_features
 from treelift.operators import features as feat
-from treelift.session import checkpoint_root
-from treelift.sources.tables import STORE_DAYS, STORE_MASTER, read_table
+from treelift.session import finished_runs, shared_folder
+from treelift.sources.tables import STORE_DAYS, STORE_MASTER, read_table, table_path
 
 _locks: dict[str, threading.Lock] = {}
 _guard = threading.Lock()
@@ -40,17 +42,18 @@ def _digest(*parts) -> str:
     return hashlib.sha1(repr(parts).encode()).hexdigest()[:20]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # nothing saved there yet
-        return False
+def input_fingerprint(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> tuple:
+    """Library version, folder, and number and digest of the files of each input table.
 
+    The digest covers path, size and modification time, so that changed data never
+    meets results saved for the old. Spark lists the files and doesn't open them.
+    """
+    def digest(table: str) -> tuple:
+        files = spark.read.format("binaryFile").load(table_path(folder, table))
+        file_hash = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+        return tuple(files.agg(F.count(F.lit(1)), F.sum(file_hash.cast("decimal(38,0)")).cast("string")).first())
 
-def input_fingerprint(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> tuple:
-    """Folder and row counts of the input tables (Parquet footers answer the counts)."""
-    return (folder, *[read_table(spark, folder, t).count() for t in tables])
+    return (__version__, folder, *map(digest, tables))
 
 
 # --- the sales feature table ------------------------------------------------------
@@ -58,16 +61,18 @@ def input_fingerprint(spark: SparkSession, folder: str, tables: tuple[str, ...])
 def sales_feature_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, feat.SalesFeatureEncoding]:
     """Encoded sales rows with line keys and the fitted encoding, built once per input."""
     key = _digest("sales-features", input_fingerprint(spark, folder, (STORE_DAYS, STORE_MASTER)))
-    base = f"{checkpoint_root(spark).rstrip('/')}/treelift-features/{key}"
+    base = f"{shared_folder(spark)}/treelift-features/{key}"
     with _lock(base):
-        if not _exists(spark, f"{base}/encoding"):
+        runs = finished_runs(spark, base, "encoding")
+        run = runs[0] if runs else f"{base}/{uuid.uuid4().hex}"
+        if not runs:
             encoded, rejected, encoding = feat.build_sales_features(
                 read_table(spark, folder, STORE_DAYS), read_table(spark, folder, STORE_MASTER))
             encoded.select("source_file", "line_no", "store_id", "features", "log_sales") \
-                .write.mode("overwrite").parquet(f"{base}/rows")
-            rejected.write.mode("overwrite").parquet(f"{base}/rejected")
-            encoding.save(spark, f"{base}/encoding")
-    return spark.read.parquet(f"{base}/rows"), feat.SalesFeatureEncoding.load(spark, f"{base}/encoding")
+                .write.mode("overwrite").parquet(f"{run}/rows")
+            rejected.write.mode("overwrite").parquet(f"{run}/rejected")
+            encoding.save(spark, f"{run}/encoding")
+    return spark.read.parquet(f"{run}/rows"), feat.SalesFeatureEncoding.load(spark, f"{run}/encoding")
 
 
 # --- model runs ---------------------------------------------------------------------
@@ -119,15 +124,15 @@ def shared_fit(spark: SparkSession, data: Dataset, params: BoostParams) -> tuple
 
     Returns (result for exactly ``params.num_round`` trees, training rows, validation rows).
     """
-    path = f"{checkpoint_root(spark).rstrip('/')}/treelift-runs/{_digest(data.key, params.tree_shape())}"
+    path = f"{shared_folder(spark)}/treelift-runs/{_digest(data.key, params.tree_shape())}"
     with _lock(path):
-        if _exists(spark, f"{path}/metrics"):
-            saved, n_train, n_valid = _load_run(spark, path)
+        for run in finished_runs(spark, path, "metrics"):
+            saved, n_train, n_valid = _load_run(spark, run)
             if len(saved.model.trees) >= params.num_round and len(saved.metrics) > params.num_round:
                 return _prefix(saved, params), n_train, n_valid
         binned = data.binned(params.max_bin)
         result = BoostTrainer(binned, params).fit()
-        _save_run(spark, path, result, binned)
+        _save_run(spark, f"{path}/{uuid.uuid4().hex}", result, binned)
         return result, binned.train_rows, binned.validation_rows
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from treelift.operators.stats import rmse
 from treelift.plans import fit_store
 from treelift.plans import screening as screening_plans
 from treelift.plans.sales_features import FEATURE_ROWS_CTES_SQL, sales_features
-from treelift.session import checkpoint_root
-from treelift.sources.tables import FORECAST_REQUESTS, SCREENING, STORE_MASTER, read_table
+from treelift.session import finished_runs, shared_folder
+from treelift.sources.tables import FORECAST_REQUESTS, SCREENING, STORE_DAYS, STORE_MASTER, read_table
 
 LINE_KEYS = ["source_file", "line_no"]
 
@@ -183,19 +184,21 @@ def run_sales_model_job(spark: SparkSession, folder: str, out: str,
     return spark.read.parquet(f"{out}/candidates")
 
 
-def _job_folder(spark: SparkSession, folder: str) -> str:
-    key = hashlib.sha1(folder.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark).rstrip('/')}/treelift-jobs/sales-model-{key}"
+def _job_run(spark: SparkSession, folder: str) -> str:
+    """Folder of a finished run of the sales job over the present files in ``folder``; runs it if there is none."""
+    inputs = fit_store.input_fingerprint(spark, folder, (STORE_DAYS, STORE_MASTER))
+    base = f"{shared_folder(spark)}/treelift-jobs/sales-model-{hashlib.sha1(repr(inputs).encode()).hexdigest()[:16]}"
+    runs = finished_runs(spark, base, "candidates")
+    if runs:
+        return runs[0]
+    out = f"{base}/{uuid.uuid4().hex}"
+    run_sales_model_job(spark, folder, out)
+    return out
 
 
 def sales_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run (or reuse the saved run of) the sales job over the tables in ``folder``."""
-    out = _job_folder(spark, folder)
-    try:
-        return spark.read.parquet(f"{out}/candidates")
-    except Exception:  # no saved run yet
-        pass
-    return run_sales_model_job(spark, folder, out)
+    """Run the sales job over the tables in ``folder``, or reuse the run saved for the same files."""
+    return spark.read.parquet(f"{_job_run(spark, folder)}/candidates")
 
 
 def score_forecasts(spark: SparkSession, requests: DataFrame, store_master: DataFrame, model_dir: str
@@ -210,8 +213,7 @@ def score_forecasts(spark: SparkSession, requests: DataFrame, store_master: Data
 
 def sales_forecast_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of the tuned sales model for the September requests."""
-    sales_model_job(spark, folder)
-    out = _job_folder(spark, folder)
+    out = _job_run(spark, folder)
     return score_forecasts(spark, read_table(spark, folder, FORECAST_REQUESTS),
                            read_table(spark, folder, STORE_MASTER), f"{out}/model")
 

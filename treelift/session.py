@@ -64,6 +64,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, for results that later sessions look up.
+
+    Spark gives each application a folder of its own below it, which only serves
+    where the setting is absent.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
+def finished_runs(spark: SparkSession, base: str, last: str) -> list[str]:
+    """Folders directly below ``base`` whose table ``last`` was written to its end.
+
+    Every run writes to a new folder of its own, so an interrupted run is passed over
+    and concurrent ones don't meet. A storage error is raised, not taken for an absent run.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/*/{last}/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(f"{base}/{status.getPath().toString().split('/')[-3 - last.count('/')]}" for status in found)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for job outputs."""
     root = checkpoint_root(spark).rstrip("/")
