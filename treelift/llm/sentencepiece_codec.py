@@ -31,7 +31,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 GROUP = 256
 # New words that the libraries are given at once: what they return is far larger than the ids.
-WORDS = 4096
+WORDS = 16384
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -136,7 +136,7 @@ class Codec:
                       for piece, _, kind in self.model.pieces]
         # Words can be encoded alone if no piece has a marker behind another character.
         inner = any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece, _, kind in self.model.pieces if kind == NORMAL)
-        self.split = (lambda text: [text]) if inner else re.compile(f"(?<=[^{MARKER}])(?={MARKER})").split
+        self.split = (lambda text: [text]) if inner else re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+").findall
         self.capacity, self.held = capacity, 0
         # Ids of each word as 32-bit integers, and the words for which SentencePiece gives others.
         self.known: dict[str, bytes] = {}
