@@ -38,3 +38,11 @@ def test_equal_pages_are_not_a_template(spark):
     rows = [(i, "http://copies.example/", "<body><div><p>The same story.</p></div></body>") for i in range(9)]
     assert set(texts(spark, rows).values()) == {"The same story."}
     assert texts(spark, []) == {}
+
+
+def test_branches_marked_by_id_role_or_hidden_are_cut(spark):
+    # Pages made up for this test; all paragraphs have the same element path.
+    page = ("<article><div id=body><p>Story {0}</p></div><div id=comments><p>no {0}</p></div><div role=navigation><p>no</p></div>"
+            "<div hidden><p>no {0}</p></div><div><p>End {0}</p></div></article>")
+    rows = [(i, "http://site.example/", page.format(i)) for i in range(3)] + [(9, "http://one.example/", page.replace("article", "section").format(9))]
+    assert texts(spark, rows) == {i: f"Story {i} End {i}" for i in (0, 1, 2, 9)}

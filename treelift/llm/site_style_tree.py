@@ -3,9 +3,9 @@
 The pages of a host are merged into one tree of element paths. A node that looks and
 reads the same on many pages is part of the site's template, which shows as low
 entropy of its presentation (the tags within it) and of its content (its texts over
-the pages). What an element says of its own purpose shifts that importance: menus,
-adverts, forms and the like lose a full point, articles gain one. Branches of low
-importance are cut from every page, and the rest is the page's text.
+the pages). What an element says of its own purpose comes first: menus, adverts, forms
+and the like never enter the tree, and articles gain a full point of importance.
+Branches of low importance are cut from every page, and the rest is the page's text.
 """
 
 from __future__ import annotations
@@ -128,11 +128,12 @@ _BLOCK = pa.struct([("path", pa.int64()), ("mark", pa.int64()), ("style", pa.int
 
 
 def _parsed(pages: pa.Array) -> pa.Array:
+    """The blocks of each page that are not beside the article by their own purpose, which ids and roles can state without a path of their own."""
     def name(*parts: str) -> int:
         return xxhash.xxh3_64_intdigest("\0".join(parts)) - 2**63
 
-    return pa.array([[(name(path), name(path, text), name(tags), role, text) for path, role, tags, text in page_blocks(html.as_py())] for html in pages],
-                    pa.list_(_BLOCK))
+    return pa.array([[(name(path), name(path, text), name(tags), role, text) for path, role, tags, text in page_blocks(html.as_py()) if role >= 0]
+                     for html in pages], pa.list_(_BLOCK))
 
 
 def _entropy_base(pages):
