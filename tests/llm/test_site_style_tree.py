@@ -46,3 +46,11 @@ def test_branches_marked_by_id_role_or_hidden_are_cut(spark):
             "<div hidden><p>no {0}</p></div><div><p>End {0}</p></div></article>")
     rows = [(i, "http://site.example/", page.format(i)) for i in range(3)] + [(9, "http://one.example/", page.replace("article", "section").format(9))]
     assert texts(spark, rows) == {i: f"Story {i} End {i}" for i in (0, 1, 2, 9)}
+
+
+def test_copies_with_other_menus_are_not_a_template(spark):
+    # Pages made up for this test.
+    page = "<body><nav>Menu {0}</nav><div class=ad>Offer {0}</div><div><p>{1}</p><p>The end of {1}.</p></div></body>"
+    rows = [(i, f"http://two.example/{i}", page.format(i, "One story")) for i in range(2)]
+    rows += [(i, f"http://many.example/{i}", page.format(i, "One story" if i < 18 else f"Story {i}")) for i in range(10, 20)]
+    assert texts(spark, rows) == {i: "{0} The end of {0}.".format("One story" if i < 18 else f"Story {i}") for i in (0, 1, *range(10, 20))}

@@ -144,7 +144,8 @@ def cut_branches(blocks: DataFrame) -> DataFrame:
     """The style trees' branches of low importance: one row per host with ``cut``, the names of paths and texts.
 
     ``blocks`` has a row per text block: host, page, path, mark (path and text), style
-    and role. Equal pages count once. A node that only one page has is important.
+    and role. ``page`` names what a page says, so that copies count once. A node that
+    only one page has is important.
     """
     nodes = blocks.groupBy("host", "path").agg(F.countDistinct("page").alias("pages"), F.max("role").alias("role"))
     styles = (blocks.groupBy("host", "path", "style").agg(F.countDistinct("page").alias("shown"))
@@ -168,12 +169,15 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks of text are trimmed, white space within them becomes one space, and they
     are joined by one space in page order. A null or empty page has an empty text, and
-    pages without a host form a site together. Other columns play no part.
+    pages without a host form a site together. Pages of a host with the same texts
+    outside the branches marked as menus, adverts and the like are copies, which don't
+    make their text a template. Other columns play no part.
     """
     ship_package(pages.sparkSession)
     blocks = F.arrow_udf(_parsed, "array<struct<path:long,mark:long,style:long,role:int,text:string>>")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    parsed = saved(pages.select("page_id", "url", host.alias("host"), F.xxhash64("html").alias("page"), blocks("html").alias("blocks")), "blocks")
+    parsed = pages.select("page_id", "url", host.alias("host"), blocks("html").alias("blocks"))
+    parsed = saved(parsed.withColumn("page", F.xxhash64("blocks.text")), "blocks")
     cut = saved(cut_branches(parsed.select("host", "page", F.inline("blocks")).drop("text")), "branches")
     kept = F.filter("blocks", lambda b: ~F.array_contains("cut", b["path"]) & ~F.array_contains("cut", b["mark"]))
     text = F.array_join(F.transform(F.when(F.col("cut").isNull(), F.col("blocks")).otherwise(kept), lambda b: b["text"]), " ")
