@@ -87,6 +87,15 @@ def test_repeated_and_no_rows(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, text), (None, text), (7, text + " end"), (None, "new " + text), (8, "another text of more than five words")]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
+    found = sorted((r.class_id, r.class_size, r.links, r.keeps) for r in near_copies(docs).collect())
+    assert found == [(7, 4, 3, False)] * 3 + [(7, 4, 3, True), (8, 1, 0, True)]
+    assert sorted(r.doc_id for r in drop_near_copies(docs).collect()) == [7, 8]
+
+
 def test_tokens_estimate_similarity():
     import pyarrow as pa
 

@@ -165,6 +165,11 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.md5(F.coalesce("text", F.lit(""))).alias("key"))
 
 
+def _row_name(id_column: str) -> list:
+    """Columns that name a row by its text and id, none of them null, so that rows without an id can be joined."""
+    return ["key", F.col(id_column).isNull().alias("no_id"), F.coalesce(id_column, F.lit(0)).alias("some_id")]
+
+
 def _meetings(texts: DataFrame) -> DataFrame:
     """Rows (bucket, key, members) of the buckets in which ``texts`` (key, tokens) are compared."""
     runs = [F.struct(F.lit(run).alias("run"), F.array(*[F.col("tokens")[(run * DEPTH + step) % TOKENS] for step in range(DEPTH)]).alias("path"))
@@ -204,9 +209,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sizes = clusters.groupBy("root").agg(F.count("*").alias("members"))
     members = saved(join_hot(clusters, sizes, ["root"], F.col("key")).join(texts.drop("tokens"), "key"), "members")
     tasks = max(1, (members.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES)
-    # One row of each text that has a partner; only repeated rows are left to drop.
-    whole = (_texts(docs).withColumnRenamed("doc_id", "first_id")
-             .join(members, ["key", "first_id"]).dropDuplicates(["key", "first_id"])
+    # One row of each text that has a partner; only repeated rows are left to drop. The id is null if all rows of the text have none.
+    row = ["key", "no_id", "some_id"]
+    whole = (_texts(docs).select(*_row_name("doc_id"), "text")
+             .join(members.select(*_row_name("first_id"), "root", "members", "copies"), row).dropDuplicates(row)
              .withColumn("shingles", F.arrow_udf(shingle_sets, "binary")("text")))
     exact = (_cells(whole.select("key", "root", "members", "copies", "shingles"), "members", SMALL).withColumn("task", _task_of("root", tasks))
              .groupBy("task").applyInArrow(_verified, "key string, other string, links long"))
