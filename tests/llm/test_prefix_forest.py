@@ -1,6 +1,6 @@
 import numpy as np
 
-from treelift.llm.prefix_forest import index_vectors, nearest, nearest_embeddings
+from treelift.llm.prefix_forest import SHARE, TREES, Forest, index_vectors, marks, nearest, nearest_embeddings
 
 SCHEMA = "vec_id long, embedding array<float>, size string"
 
@@ -52,3 +52,23 @@ def test_recall_on_tables(spark, sf001):
     found = by_query(nearest_embeddings(spark, sf001))
     expected = brute_force(rows, [r[0] for r in rows if r[0] % 100 == 0])
     assert sum(len(set(found[q]) & set(expected[q])) for q in expected) >= 0.9 * sum(map(len, expected.values()))
+
+
+def searched(x, queries, k=10):
+    """Each query's recall among the candidates of one block, and the mean share of the block that they are."""
+    found = marks(np.float32(x))
+    recall, share = [], []
+    for query, rows in zip(queries, Forest(found).candidates(found[queries], max(TREES * (k + 1), int(SHARE * len(x))))):
+        score = ((x - x[query]) ** 2).sum(1)
+        score[query] = np.inf
+        recall.append(np.isin(np.argsort(score, kind="stable")[:k], rows).mean())
+        share.append(len(rows) / len(x))
+    return np.array(recall), np.mean(share)
+
+
+def test_a_group_of_copies_does_not_end_a_search():
+    random = np.random.default_rng(5)
+    x = random.standard_normal((4096, 16))
+    x[-1365:] = x[-1] + random.standard_normal((1365, 16)) * 1e-3
+    recall, _ = searched(x, np.arange(300))
+    assert recall.min() >= 0.8

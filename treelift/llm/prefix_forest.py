@@ -4,7 +4,8 @@ Each tree names a vector by a string of marks; a mark is the axis of a random ro
 that the vector points along most. Sorted by their strings, a tree's vectors form an
 array in which those that share a prefix with a query lie together. A search finds the
 longest shared prefixes in all trees at once and shortens them together, one mark at a
-time, until enough candidates share one; these are compared exactly.
+time, until enough candidates share one; these are compared exactly. Vectors with the
+same string count as one find, so that a large group of copies doesn't end a search.
 
 The index is searched in blocks, and so are the queries, so that no task holds more
 than one block of each.
@@ -63,9 +64,14 @@ class Forest:
         code = strings(found)
         self.order = np.argsort(code, axis=0, kind="stable")
         self.sorted = np.take_along_axis(code, self.order, axis=0)
+        # How many different strings begin before each row.
+        self.begun = np.zeros((len(code) + 1, TREES), np.int32)
+        self.begun[1:] = 1
+        self.begun[2:] = self.sorted[1:] != self.sorted[:-1]
+        np.cumsum(self.begun, axis=0, out=self.begun)
 
     def candidates(self, found: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
-        """For each query, the rows that share a prefix with it: the longest by which ``wanted`` are found."""
+        """For each query, the rows that share a prefix with it: the longest by which ``wanted`` different strings are found."""
         code = strings(found).astype(np.int64)
         low, high = np.zeros(code.shape, np.int64), np.full(code.shape, len(self.sorted))
         open_ = np.ones(len(code), bool)
@@ -74,7 +80,8 @@ class Forest:
             for tree in range(TREES):
                 low[open_, tree] = np.searchsorted(self.sorted[:, tree], first[:, tree])
                 high[open_, tree] = np.searchsorted(self.sorted[:, tree], first[:, tree] + (1 << cut) - 1, "right")
-            open_ = open_ & ((high - low).sum(axis=1) < wanted)
+            strings_found = np.take_along_axis(self.begun, high, axis=0) - np.take_along_axis(self.begun, low, axis=0)
+            open_ = open_ & (strings_found.sum(axis=1) < wanted)
             if not open_.any():
                 break
         # What no prefix finds is only left to the empty one, which all rows share.
