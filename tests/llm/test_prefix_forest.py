@@ -1,6 +1,6 @@
 import numpy as np
 
-from treelift.llm.prefix_forest import SHARE, TREES, Forest, index_vectors, marks, nearest, nearest_embeddings
+from treelift.llm.prefix_forest import INDEX_BLOCK, SHARE, TREES, Forest, index_vectors, marks, nearest, nearest_embeddings
 
 SCHEMA = "vec_id long, embedding array<float>, size string"
 
@@ -72,3 +72,13 @@ def test_a_group_of_copies_does_not_end_a_search():
     x[-1365:] = x[-1] + random.standard_normal((1365, 16)) * 1e-3
     recall, _ = searched(x, np.arange(300))
     assert recall.min() >= 0.8
+
+
+def test_recall_when_not_all_rows_are_compared(spark, data_root):
+    rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").collect()]
+    found = by_query(nearest_embeddings(spark, f"{data_root}/sf0.1"))
+    expected = brute_force(rows, [r[0] for r in rows if r[0] % 100 == 0])
+    assert sum(len(set(found[q]) & set(expected[q])) for q in expected) >= 0.9 * sum(map(len, expected.values()))
+    for x in (np.array([r[1] for r in rows], float), np.random.default_rng(3).standard_normal((INDEX_BLOCK, 64))):
+        recall, share = searched(x, np.arange(0, len(x), len(x) // 200))
+        assert recall.mean() >= 0.9 and share < 0.6
