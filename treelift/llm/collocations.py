@@ -32,9 +32,11 @@ REPORTED = 2000
 COVERED = 80
 # Bits that mark frequent runs for the next length, and phrases that one trie holds.
 MARKS = 1 << 26
-PHRASES = 1_000_000
+PHRASES = 500_000
 # Bytes of text and runs of words that a task looks at together.
-SLICE, GATHERED = 1 << 21, 1 << 20
+SLICE, GATHERED = 1 << 20, 1 << 19
+# A counting task reads so many words for each phrase of its trie: what it sends on stays small beside its texts.
+WORDS_A_PHRASE = 40
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STOPS, SPACES = ".,;:!?\n\x0b\x0c\r", " \t"
@@ -131,78 +133,82 @@ def _extended(size: int, marks: Broadcast, batches: Iterator[pa.RecordBatch]) ->
 class Trie:
     """A double-array trie over phrases, given as rows of word hashes with 0 behind the last word.
 
-    A word's code is its place in the sorted ``alphabet``, from 1. The child of a state
-    by a word is at ``base[state] + code`` if ``check`` there names the state; the
-    states of single words are their codes. ``phrase`` is a state's row or -1.
+    A word is two signs, the digits of its place in the sorted ``alphabet``. The child of
+    a state by a sign is at ``base[state] + sign`` if ``check`` there names the state.
+    ``first`` holds the states of single words, ``phrase`` each state's row or -1.
     """
 
     def __init__(self, phrases: np.ndarray):
         self.alphabet = np.unique(phrases[phrases != 0])
-        codes = np.where(phrases == 0, 0, np.searchsorted(self.alphabet, phrases) + 1)
-        width = len(self.alphabet) + 1
-        self.base, self.check = np.zeros(width, np.int64), np.zeros(width, np.int64)
-        self.free, self.low = np.zeros(width, bool), width
-        state = codes[:, 0]
-        self.phrase = np.full(width, -1, np.int64)
-        for step in range(1, codes.shape[1]):
-            rows = np.flatnonzero(codes[:, step])
-            edges, edge = np.unique(state[rows] * width + codes[rows, step], return_inverse=True)
-            state[rows] = self._placed(edges // width, edges % width)[edge]
-        self._grow(int(self.base.max()) + width)
-        self.phrase = np.full(len(self.base), -1, np.int64)
+        at = np.searchsorted(self.alphabet, phrases)
+        signs = np.where((phrases == 0)[:, :, None], 0, np.stack(self.signs(at), axis=2)).reshape(len(phrases), -1)
+        width = int(signs.max()) + 1
+        # Several times the room that the edges need, so that bases are found by a few random trials.
+        size = 64 * width + 6 * len(self.alphabet) + 3 * int((signs[:, 2:] > 0).sum())
+        self.base, self.check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
+        free, trials = np.arange(size) > 0, np.random.default_rng(len(phrases))
+        state = np.zeros(len(phrases), np.int64)
+        for step in range(signs.shape[1]):
+            rows = np.flatnonzero(signs[:, step])
+            edges, edge = np.unique(state[rows] * width + signs[rows, step], return_inverse=True)
+            state[rows] = self._placed(edges // width, edges % width, free, size - width, trials)[edge]
+            if step == 1:
+                self.first = np.zeros(len(self.alphabet), np.int32)
+                self.first[at[:, 0]] = state
+        self.phrase = np.full(size, -1, np.int32)
         self.phrase[state] = np.arange(len(phrases))
-        del self.free
 
-    def _grow(self, size: int) -> None:
-        more = size - len(self.base)
-        if more > 0:
-            self.base, self.check = (np.concatenate((a, np.zeros(more, np.int64))) for a in (self.base, self.check))
-            self.free = np.concatenate((self.free, np.ones(more, bool)))
+    @staticmethod
+    def signs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return places // 1024 + 1, places % 1024 + 1
 
-    def _placed(self, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Give each edge (sorted by parent) a state of its own; a parent's children share its base."""
+    def _placed(self, parents: np.ndarray, codes: np.ndarray, free: np.ndarray, highest: int, trials: np.random.Generator) -> np.ndarray:
+        """Give each edge (sorted by parent) a free state of its own; a parent's children share its base."""
         firsts = np.flatnonzero(np.concatenate(([True], parents[1:] != parents[:-1]))) if len(parents) else np.zeros(0, int)
         sizes = np.diff(np.append(firsts, len(parents)))
-        states = np.zeros(len(parents), np.int64)
-        for group in np.argsort(-sizes, kind="stable")[:int((sizes > 1).sum())]:
+        states, claims = np.zeros(len(parents), np.int64), np.zeros(len(free), np.int32)
+        for group in np.argsort(-sizes, kind="stable")[:int((sizes >= 32).sum())]:  # the largest first, while most is free
             own = slice(firsts[group], firsts[group] + sizes[group])
-            states[own] = self._base_for(codes[own]) + codes[own]
-            self.free[states[own]] = False
+            fits = []
+            while not len(fits):
+                bases = trials.integers(1, highest, 64)
+                fits = np.flatnonzero(free[bases[:, None] + codes[own]].all(axis=1))
+            states[own] = bases[fits[0]] + codes[own]
+            free[states[own]] = False
+        left = np.flatnonzero((sizes > 1) & (sizes < 32))
+        while len(left):  # all others at once; of those that want the same state, one gets it
+            starts = np.cumsum(sizes[left]) - sizes[left]
+            edge = np.arange(sizes[left].sum()) + np.repeat(firsts[left] - starts, sizes[left])
+            group = np.repeat(left, sizes[left])
+            wanted = np.repeat(trials.integers(1, highest, len(left)), sizes[left]) + codes[edge]
+            claims[wanted] = group
+            fits = np.logical_and.reduceat(free[wanted] & (claims[wanted] == group), starts)
+            placed = np.repeat(fits, sizes[left])
+            states[edge[placed]] = wanted[placed]
+            free[wanted[placed]] = False
+            left = left[~fits]
         alone = firsts[sizes == 1]
-        self._grow(len(self.free) + max(0, len(alone) - int(self.free.sum())))
-        states[alone] = np.flatnonzero(self.free)[:len(alone)]
-        self.free[states[alone]] = False
+        states[alone] = np.flatnonzero(free)[:len(alone)]
+        free[states[alone]] = False
         self.base[parents], self.check[states] = states - codes, parents
         return states
 
-    def _base_for(self, codes: np.ndarray) -> int:
-        """The first base from ``low`` on with which all ``codes`` fall on free states."""
-        at, window = self.low, 1024
-        while True:
-            self._grow(at + window + int(codes[-1]) + 1)
-            bases = np.flatnonzero(self.free[at:at + window]) + at - codes[0]
-            for tried in np.array_split(bases, max(1, len(bases) * len(codes) // 100_000)):
-                fits = np.flatnonzero(self.free[tried[:, None] + codes].all(axis=1)) if len(tried) else tried
-                if len(fits):
-                    return int(tried[fits[0]])
-            at += window
-            if len(codes) < 8:  # what stays free behind this point is left to single children
-                self.low = at
-
     def count(self, words: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
-        """How often each state is reached from any of the positions."""
-        code = np.searchsorted(self.alphabet, words)
-        code[code == len(self.alphabet)] = 0
-        code = np.where(self.alphabet[code] == words, code + 1, 0)
-        at = np.flatnonzero(code)
-        state, reached = code[at], []
+        """How often each state is reached from any of the positions, by runs of 2 to ``size`` words."""
+        place = np.searchsorted(self.alphabet, words)
+        place[place == len(self.alphabet)] = 0
+        known = self.alphabet[place] == words
+        state = np.where(known, self.first[place], 0)
+        at = np.flatnonzero(state)
+        state, reached = state[at], []
         for step in range(1, size):
-            inside = at + step < len(words)
+            inside = np.flatnonzero(at + step < len(words))
+            inside = inside[known[at[inside] + step] & (piece[at[inside] + step] == piece[at[inside]])]
             at, state = at[inside], state[inside]
-            following = code[at + step]
-            child = self.base[state] + following
-            moves = (following > 0) & (self.check[child] == state) & (piece[at + step] == piece[at])
-            at, state = at[moves], child[moves]
+            for digit in range(2):
+                child = self.base[state] + self.signs(place[at + step])[digit]
+                moves = self.check[child] == state
+                at, state = at[moves], child[moves]
             reached.append(state)
         return np.bincount(np.concatenate(reached), minlength=len(self.base))
 
@@ -247,8 +253,8 @@ def _candidates(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     return saved(found.withColumn("number", F.monotonically_increasing_id()), "candidates")
 
 
-def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``candidates`` with ``often``, counted exactly by one trie for each ``PHRASES`` of them."""
+def _counted(docs: DataFrame, candidates: DataFrame, words: int) -> DataFrame:
+    """``candidates`` with ``often``, counted exactly in the ``words`` of ``docs`` by one trie for each ``PHRASES`` of them."""
     spark, counts = docs.sparkSession, None
     tries = max(1, math.ceil(candidates.count() / PHRASES))
     for share in range(tries):
@@ -258,7 +264,8 @@ def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
             continue
         phrases = np.stack([np.asarray(own[f"word{at}"]).view(np.uint64) for at in range(LONGEST)], axis=1)
         trie, numbers = spark.sparkContext.broadcast(Trie(phrases)), spark.sparkContext.broadcast(np.asarray(own["number"]))
-        found = docs.mapInArrow(lambda batches, trie=trie, numbers=numbers: _occurrences(trie, numbers, batches), "number long, often long")
+        tasks = max(spark.sparkContext.defaultParallelism, words // (WORDS_A_PHRASE * len(own)))
+        found = docs.coalesce(tasks).mapInArrow(lambda batches, trie=trie, numbers=numbers: _occurrences(trie, numbers, batches), "number long, often long")
         found = saved(found.groupBy("number").agg(F.sum("often").alias("often")), "occurrences")
         counts = found if counts is None else counts.union(found)
     return candidates.join(counts, "number") if counts is not None else candidates.withColumn("often", F.lit(0).cast("long"))
@@ -294,7 +301,8 @@ def collocations(docs: DataFrame, least: int = LEAST, reported: int = REPORTED)
                   .groupBy("lang", "word").agg(F.count("*").alias("often")), "words")
     totals = words.groupBy("lang").agg(F.sum("often").alias("n"))
     words = saved(words.where(F.col("often") >= least).withColumn("hash", hashed("word", "lang")), "frequent")
-    phrases = saved(_counted(read, _candidates(read, words, least)).where(F.col("often") >= least)
+    size = totals.agg(F.sum("n")).first()[0] or 0
+    phrases = saved(_counted(read, _candidates(read, words, least), size).where(F.col("often") >= least)
                     .select("lang", "words", _phrase("words").alias("phrase"), F.col("often").alias("a")), "counted")
 
     known = phrases.select("lang", "phrase", F.col("a").alias("often")).union(words.select("lang", "word", "often"))
