@@ -9,7 +9,7 @@ whole text and how soon its words repeat; who wrote a text, or where, plays no p
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +92,9 @@ class Voters:
         return np.clip(np.where(total > 1e-30, votes, self.labels.mean()), 0, 1)
 
 
+_PARTS = tuple(field.name for field in fields(Voters))
+
+
 def fit_voters(docs: DataFrame, labels: DataFrame, voters: int = VOTERS) -> Voters:
     """Fit on at most ``voters`` documents of ``docs`` (doc_id, text), chosen by a hash of their id.
 
@@ -108,11 +111,18 @@ def fit_voters(docs: DataFrame, labels: DataFrame, voters: int = VOTERS) -> Vote
         flat = np.concatenate(blocks) if blocks else np.zeros((0, 1), np.float32)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * flat.shape[1], pa.int32()), pa.array(flat.ravel()))
 
+    def fitted(found: pa.Table) -> pa.Table:
+        counts = np.asarray(found["terms"].combine_chunks().flatten(), np.float32).reshape(len(found), TRIGRAMS + REPEATS + 1)
+        voters = Voters.fitted(counts, np.asarray(found["quality"], float))
+        return pa.table({name: pa.array([np.ascontiguousarray(getattr(voters, name), np.float32).tobytes()]) for name in _PARTS})
+
     # Repeated ids could match more rows than were chosen, so the bound holds again here.
-    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", "text")).limit(voters)
-             .select("quality", counted("text").alias("terms")).toArrow())
-    counts = np.asarray(found["terms"].combine_chunks().flatten() if len(found) else [], np.float32).reshape(len(found), TRIGRAMS + REPEATS + 1)
-    return Voters.fitted(counts, np.asarray(found["quality"], float)) if len(found) else Voters(*[np.zeros(0, np.float32)] * 4)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", "text")).limit(voters)
+    # One task holds all term counts; what comes back is a fiftieth of them.
+    row = (found.select("quality", counted("text").alias("terms")).groupBy()
+           .applyInArrow(fitted, ", ".join(f"{name} binary" for name in _PARTS)).first())
+    parts = [np.frombuffer(row[name], np.float32) if row else np.zeros(0, np.float32) for name in _PARTS]
+    return Voters(parts[0], parts[1].reshape(-1, DIRECTIONS), parts[2].reshape(-1, DIRECTIONS), parts[3])
 
 
 def quality_score(text: Column | str, voters: Voters) -> Column:
