@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("store_days", "store_master", "feed_lines", "forecast_requests", "screening", "tuning_grid")
+TABLES = ("store_days", "later_store_days", "store_master", "feed_lines", "forecast_requests", "screening", "tuning_grid")
 
 
 def duck(folder, sql):

@@ -1,5 +1,8 @@
 """Strict CSV feed parsing on hand-written lines, including malformed ones."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from treelift.sources import csv_feeds
 
 S = "incoming/sales/2015-08-01/a.csv"
@@ -77,12 +80,49 @@ def test_every_line_loaded_or_rejected(spark):
 
 
 def test_rerun_adds_nothing_twice(spark, tmp_path):
-    lines = _lines(spark)
-    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
-    for _ in range(2):
-        csv_feeds.write_feed_load(lines, csv_feeds.SALES_FEED, table, quarantine)
-    assert spark.read.parquet(table).count() == 2
-    assert spark.read.parquet(quarantine).count() == 6
+    later = [("incoming/sales/2015-08-02/a.csv", 2, "1,6,2015-08-02,3595,382,1,0,0,1")]
+    out = str(tmp_path)
+    for lines, rows in ((LINES, 2), (LINES, 2), (LINES + later, 3), (LINES + later, 3)):
+        held = csv_feeds.load_new_files(spark.createDataFrame(lines, _lines(spark).schema), csv_feeds.SALES_FEED, out)
+        assert held.rows.count() == rows and held.rejected.count() == 6
+
+
+def test_interrupted_load_loses_nothing(spark, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    write = DataFrameWriter.parquet
+    for broken in ("files", "rows"):
+        def stop(self, path, *args, broken=broken, **options):
+            if path.endswith(broken):
+                raise OSError("stopped")
+            return write(self, path, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(OSError):
+            csv_feeds.load_new_files(_lines(spark), csv_feeds.SALES_FEED, str(tmp_path))
+        monkeypatch.undo()
+    held = csv_feeds.load_new_files(_lines(spark), csv_feeds.SALES_FEED, str(tmp_path))
+    assert held.rows.count() == 2 and held.rejected.count() == 6
+
+
+def test_fields_are_kept_as_written(spark):
+    # Control characters and quotes made up for this test.
+    texts = {'a\x01b,"c,\x01d"': ["a\x01b", "c,\x01d"], "\x01c,\x01q": ["\x01c", "\x01q"], '"\x01,q"': ["\x01,q"], "\x01\x01c,": ["\x01\x01c", ""]}
+    found = spark.createDataFrame([(t,) for t in texts], "line string").select("line", csv_feeds.split_fields(F.col("line")).alias("fields")).collect()
+    assert {r.line: r.fields for r in found} == texts
+
+
+def test_numeric_lines_hold_plain_finite_numbers(spark):
+    lines = [(N, 1, '6,131,54,35,0,"48.4",0.255,34,0'), (N, 2, "6,131,54,35,0," + "9" * 400 + ",0.255,34,0"), (N, 3, "6,131,54,35,0,48.4,-0.255,34,0")]
+    valid, rejected = csv_feeds.load_feed(spark.createDataFrame(lines, _lines(spark).schema), csv_feeds.SCREENING_FEED)
+    assert [r.line_no for r in valid.collect()] == [3]
+    assert {(r.line_no, r.field) for r in rejected.collect()} == {(1, "mass_index"), (2, "mass_index")}
+
+
+def test_quarantine_summary(spark):
+    found = {(r.file_name, r.reason, r.field): (str(r.feed_date), r.rejected_count, r.line_count) for r in csv_feeds.quarantine_summary(_lines(spark)).collect()}
+    assert len(found) == 9
+    assert found[S, "bad_date", "sale_date"] == ("2015-08-01", 2, 8) and found[N, "field_count", None] == ("None", 1, 4)
 
 
 def test_csv_files_read_as_numbered_lines(spark, tmp_path):
@@ -108,8 +148,6 @@ def test_csv_files_read_as_numbered_lines(spark, tmp_path):
 
 def test_long_and_odd_lines_split_in_linear_time(spark):
     # Lines made up for this test: many quoted pieces, a megabyte of commas, unbalanced quotes.
-    from pyspark.sql import functions as F
-
     from treelift.sources.csv_feeds import split_fields
 
     lines = {'"a,b",' * 20_000: 20_001, "," * 1_000_000: 1_000_001, 'a,"b,c",d': 3, 'a,b"c,d': 2, "": 1, "a,b\r": 2}

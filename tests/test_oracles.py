@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from treelift.plans import audits, feeds, sales_features, screening
+from treelift.plans import audits, feeds, sales_features, sales_reports, screening
 
 CASES = [
     (sales_features.sales_feature_table, sales_features.SALES_FEATURE_TABLE_SQL),
@@ -35,6 +35,9 @@ CASES = [
     (screening.screening_profile, screening.SCREENING_PROFILE_SQL),
     (screening.majority_accuracy, screening.MAJORITY_ACCURACY_SQL),
     (screening.split_features_label, screening.SPLIT_FEATURES_LABEL_SQL),
+    (sales_reports.store_sales_trends, sales_reports.STORE_SALES_TRENDS_SQL),
+    (sales_reports.missing_store_days, sales_reports.MISSING_STORE_DAYS_SQL),
+    (sales_reports.store_feature_drift, sales_reports.STORE_FEATURE_DRIFT_SQL),
     (screening.rounded_family_score, screening.ROUNDED_FAMILY_SCORE_SQL),
 ]
 

@@ -8,6 +8,7 @@ history or forecast requests) into the 14-slot feature array.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,11 +37,6 @@ FEATURE_TABLE_COLUMNS = (
     "store_type_index", "assortment_index", "promo_interval_index", "features",
 )
 
-# A vocabulary at most this long is inlined into the plan as a map literal; a
-# longer one is joined as a table.
-INLINE_VOCABULARY_LIMIT = 5000
-
-
 class NoTrainingRowsError(ValueError):
     """Raised when cleaning leaves no row to fit statistics or models on."""
 
@@ -108,15 +104,9 @@ def impute_distance(distance: Column, mean_distance: Column | float) -> Column:
     return F.when(distance > 0, distance.cast("float")).otherwise(mean_col.cast("float"))
 
 
-def _index_lookup(col: Column, name: str, labels: list[str]) -> Column:
-    pairs = []
-    for i, label in enumerate(labels):
-        pairs += [F.lit(label), F.lit(float(i))]
-    mapping = F.create_map(*pairs)
-    idx = F.try_element_at(mapping, col)
-    return F.when(idx.isNull(), F.raise_error(F.concat(
-        F.lit(f"category value unseen in training for {name}: "), F.coalesce(col, F.lit("NULL")))
-    )).otherwise(idx).cast("double")
+def has_unseen() -> Column:
+    """Whether an encoded row holds a category value that the encoding wasn't fitted on."""
+    return F.greatest(*[F.col(f"{c}_index").isNull() for c in CATEGORY_COLUMNS])
 
 
 @dataclass
@@ -127,43 +117,33 @@ class SalesFeatureEncoding:
     row_count: int
     vocabularies: dict[str, list[str]] = field(default_factory=dict)
 
-    def vocabulary_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(c, label, i) for c in CATEGORY_COLUMNS for i, label in enumerate(self.vocabularies[c])]
-        schema = "column_name string, label string, label_index int"
-        return spark.createDataFrame(rows, schema).withColumn("label_index", F.col("label_index").cast("double"))
-
-    def _indexed(self, df: DataFrame) -> DataFrame:
+    def _indexed(self, df: DataFrame, unseen_fails: bool) -> DataFrame:
+        """Join each category column to its labels: adds one index a column, null if the value is unseen."""
         out = df
         for c in CATEGORY_COLUMNS:
-            labels = self.vocabularies[c]
-            src = F.coalesce(F.col(c), F.lit(""))
-            if len(labels) <= INLINE_VOCABULARY_LIMIT:
-                out = out.withColumn(f"{c}_index", _index_lookup(src, c, labels))
-            else:
-                # The vocabulary is held in full here, so its size is known exactly.
-                vocab = (self.vocabulary_frame(df.sparkSession)
-                         .filter(F.col("column_name") == c)
-                         .select(F.col("label").alias(f"__{c}_label"),
-                                 F.col("label_index").alias(f"{c}_index")))
-                out = (out.withColumn(f"__{c}_key", src)
-                       .join(F.broadcast(vocab), F.col(f"__{c}_key") == F.col(f"__{c}_label"), "left")
-                       .withColumn(f"{c}_index", F.when(F.col(f"{c}_index").isNull(), F.raise_error(
-                           F.lit(f"category value unseen in training for {c}")))
-                           .otherwise(F.col(f"{c}_index")))
-                       .drop(f"__{c}_key", f"__{c}_label"))
+            value = F.coalesce(F.col(c), F.lit(""))
+            labels = F.from_json(F.lit(json.dumps(self.vocabularies[c])), "array<string>")
+            vocabulary = df.sparkSession.range(1).select(F.posexplode(labels).alias("__at", "__label"))
+            out = out.withColumn("__value", value).join(vocabulary, F.col("__value") == F.col("__label"), "left")
+            index = F.col("__at").cast("double")
+            if unseen_fails:
+                message = F.concat(F.lit(f"category value unseen in training for {c}: "), value)
+                index = F.when(F.col("__at").isNull(), F.raise_error(message)).otherwise(index)
+            out = out.withColumn(f"{c}_index", index).drop("__value", "__at", "__label")
         return out
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, unseen_fails: bool = True) -> DataFrame:
         """Add date parts, the imputed distance, category indices and ``features``.
 
-        ``rows`` must hold the joined store columns and a ``sale_date`` text.
-        A category value absent from the fitted vocabulary fails the job.
+        ``rows`` must hold the joined store columns and a ``sale_date`` text. A category
+        value absent from the fitted vocabulary fails the job, or, without
+        ``unseen_fails``, has a null index (see ``has_unseen``).
         """
         day, month, year = date_parts(F.col("sale_date"))
         out = (rows.withColumn("day", day).withColumn("month", month).withColumn("year", year)
                .withColumn("competition_distance_imputed",
                            impute_distance(F.col("competition_distance"), self.mean_distance)))
-        out = self._indexed(out)
+        out = self._indexed(out, unseen_fails)
         return out.withColumn("features", F.array(*[F.col(c).cast("double") for c in FEATURE_SLOTS]))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from treelift.functions import udfs
 from treelift.functions.scalar import string_length, string_upper
 from treelift.operators.audits import feed_line_counts
+from treelift.plans import fit_store
+from treelift.session import shared_folder
 from treelift.sources import csv_feeds
 from treelift.sources.tables import FEED_LINES, SCREENING_FEATURES, SCREENING_LABEL, read_table
 
@@ -17,24 +21,31 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FEED_LINES)
 
 
+def load_feed_tables(spark: SparkSession, folder: str, schema: csv_feeds.FeedSchema) -> csv_feeds.LoadedFeed:
+    """Load the files of one feed into its typed and quarantine tables in the shared folder.
+
+    The tables belong to the present state of ``feed_lines``; loading it again adds nothing.
+    """
+    state = repr((fit_store.input_fingerprint(spark, folder, (FEED_LINES,)), schema))
+    out = f"{shared_folder(spark)}/treelift-feeds/{hashlib.sha1(state.encode()).hexdigest()[:20]}"
+    return csv_feeds.load_new_files(_lines(spark, folder), schema, out)
+
+
 def sales_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the valid lines of the arrived daily sales files."""
-    valid, _ = csv_feeds.load_feed(_lines(spark, folder), csv_feeds.SALES_FEED)
-    return valid
+    return load_feed_tables(spark, folder, csv_feeds.SALES_FEED).rows
 
 
 def store_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows, sentinel rules applied, of the valid lines of the store extracts."""
-    valid, _ = csv_feeds.load_feed(_lines(spark, folder), csv_feeds.STORES_FEED)
-    return valid
+    return load_feed_tables(spark, folder, csv_feeds.STORES_FEED).rows
 
 
 def screening_csv_load(spark: SparkSession, folder: str,
                        column_names: list[str] | None = None) -> DataFrame:
     """Typed rows of the headerless screening extracts, with caller-given column names."""
     names = column_names or [*SCREENING_FEATURES, SCREENING_LABEL]
-    valid, _ = csv_feeds.load_feed(_lines(spark, folder), csv_feeds.screening_feed(names))
-    return valid
+    return load_feed_tables(spark, folder, csv_feeds.screening_feed(names)).rows
 
 
 def feed_line_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,12 +53,9 @@ def feed_line_errors(spark: SparkSession, folder: str) -> DataFrame:
     return csv_feeds.feed_line_errors(_lines(spark, folder))
 
 
-def write_feed_loads(spark: SparkSession, folder: str, out: str) -> None:
-    """Append newly arrived files of every feed to typed and quarantine tables under ``out``."""
-    lines = _lines(spark, folder)
-    for schema, name in ((csv_feeds.SALES_FEED, "sales"), (csv_feeds.STORES_FEED, "stores"),
-                         (csv_feeds.SCREENING_FEED, "screening")):
-        csv_feeds.write_feed_load(lines, schema, f"{out}/{name}", f"{out}/{name}_quarantine")
+def feed_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per file, reason and field, with their share of the file's lines."""
+    return csv_feeds.quarantine_summary(_lines(spark, folder))
 
 
 def line_counts(spark: SparkSession, folder: str) -> DataFrame:

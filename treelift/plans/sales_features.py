@@ -214,7 +214,7 @@ def training_split(spark: SparkSession, folder: str, seed: int = 7, train_share:
 # the tests as an independent second engine over the same tables.
 # ---------------------------------------------------------------------------
 
-_STRICT_DATE_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+STRICT_DATE_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                     "AND strftime(try_strptime({c}, '%Y-%m-%d'), '%Y-%m-%d') = {c} "
                     "THEN try_strptime({c}, '%Y-%m-%d')::DATE END")
 
@@ -231,7 +231,7 @@ stores AS (
          promo_interval
   FROM store_master),
 trading AS (
-  SELECT l.*, s.* EXCLUDE (store_id), """ + _STRICT_DATE_SQL.format(c="l.sale_date") + """ AS sale_day
+  SELECT l.*, s.* EXCLUDE (store_id), """ + STRICT_DATE_SQL.format(c="l.sale_date") + """ AS sale_day
   FROM lines l JOIN stores s USING (store_id)
   WHERE l.sales > 0 AND l.is_open > 0),
 valid AS (
@@ -301,7 +301,7 @@ req AS (
   SELECT r.request_id, r.store_id, r.sale_date, r.day_of_week, r.promo, s.competition_distance, s.promo2,
          r.state_holiday, r.school_holiday, coalesce(s.store_type, '') AS store_type,
          coalesce(s.assortment, '') AS assortment, coalesce(s.promo_interval, '') AS promo_interval,
-         """ + _STRICT_DATE_SQL.format(c="r.sale_date") + """ AS sale_day
+         """ + STRICT_DATE_SQL.format(c="r.sale_date") + """ AS sale_day
   FROM forecast_requests r JOIN stores s USING (store_id)
   WHERE r.is_open = 1)
 SELECT request_id, store_id, sale_date,
@@ -351,7 +351,7 @@ FROM lines l JOIN store_master s USING (store_id)"""
 
 SALE_DATE_PARTS_SQL = """
 WITH lines AS (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, sale_date FROM store_days),
-d AS (SELECT *, """ + _STRICT_DATE_SQL.format(c="sale_date") + """ AS dt FROM lines)
+d AS (SELECT *, """ + STRICT_DATE_SQL.format(c="sale_date") + """ AS dt FROM lines)
 SELECT source_file, line_no, sale_date, day(dt)::INT AS day, month(dt)::INT AS month, year(dt)::INT AS year FROM d"""
 
 LOG_SALES_TARGET_SQL = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from treelift.boosting.model import BoostedTreesModel
 from treelift.boosting.params import BoostParams
 from treelift.boosting.trainer import TrainResult, train
 from treelift.operators import features as feat
+from treelift.operators.splits import split_by_ratio
 from treelift.operators.stats import rmse
 from treelift.plans import fit_store
 from treelift.plans import screening as screening_plans
 from treelift.plans.sales_features import FEATURE_ROWS_CTES_SQL, sales_features
-from treelift.session import finished_runs, shared_folder
-from treelift.sources.tables import FORECAST_REQUESTS, SCREENING, STORE_DAYS, STORE_MASTER, read_table
+from treelift.session import finished_runs, shared_folder, work_folder
+from treelift.sources.csv_feeds import SALES_FEED, SALES_PREFIX, STORES_FEED, STORES_PREFIX, load_new_files, read_csv_lines
+from treelift.sources.tables import FEED_LINES, FORECAST_REQUESTS, SCREENING, STORE_DAYS, STORE_MASTER, read_table
 
 LINE_KEYS = ["source_file", "line_no"]
 
@@ -33,6 +36,8 @@ TRAIN_SHARE = 0.8
 DEPTH_ONE_PARAMS = BoostParams(eta=0.3, max_depth=1, num_round=2, subsample=1.0, reg_lambda=1.0, gamma=0.0,
                                min_child_weight=1.0, max_bin=0)
 TREE_LIMITS = (1, 10, 50, 100, 1000)
+CANDIDATE_SCHEMA = ("candidate int, num_round int, eta double, max_depth int, subsample double, validation_rmse double, "
+                    "is_best boolean, train_rows bigint, validation_rows bigint")
 
 
 def param_grid_build(base: BoostParams = SALES_PARAMS, rounds=GRID_ROUNDS, etas=GRID_ETAS) -> list[BoostParams]:
@@ -136,32 +141,47 @@ def regressor_holdout_rmse(spark: SparkSession, folder: str, params: BoostParams
 
 # --- tuning ---------------------------------------------------------------------
 
-def grid_search_table(spark: SparkSession, folder: str, candidates: list[BoostParams],
-                      seed: int = SPLIT_SEED, train_share: float = TRAIN_SHARE, parallelism: int = 2
-                      ) -> tuple[list[tuple], BoostedTreesModel, int, int]:
-    """Holdout search over ``candidates`` on one seeded split and a refit of the best on all rows.
+def tuned(spark: SparkSession, split: fit_store.Dataset, whole: fit_store.Dataset, candidates: list[BoostParams],
+          parallelism: int = 2) -> tuple[list[tuple], BoostedTreesModel]:
+    """Holdout search over ``candidates`` on ``split`` and a refit of the best on all rows of ``whole``.
 
-    Candidates that differ only in tree count share one run. Returns (per-candidate
-    rows, refitted best model, training rows, validation rows).
+    Candidates that differ only in tree count share one run, and of equal errors the
+    first candidate's wins. Returns a row per candidate (see ``CANDIDATE_SCHEMA``) and
+    the refitted model.
     """
-    data = fit_store.sales_dataset(spark, folder, (seed, train_share))
     try:
-        fits = fit_store.fit_longest_first(spark, data, candidates, parallelism)
+        fits = fit_store.fit_longest_first(spark, split, candidates, parallelism)
     finally:
-        data.release()
+        split.release()
     scores = [r.metrics[-1].validation_loss for r, _, _ in fits]
-    best = min(range(len(scores)), key=lambda i: (scores[i], i))
-    table = [(i, c.num_round, float(c.eta), c.max_depth, float(c.subsample), scores[i], i == best)
+    best = min(range(len(scores)), key=lambda i: (math.inf if scores[i] is None else scores[i], i))
+    table = [(i, c.num_round, float(c.eta), c.max_depth, float(c.subsample), scores[i], i == best, *fits[i][1:])
              for i, c in enumerate(candidates)]
-    refit, _ = fit_sales_regressor(spark, folder, candidates[best])
-    return table, refit, fits[0][1], fits[0][2]
+    try:
+        refit, _, _ = fit_store.shared_fit(spark, whole, candidates[best])
+    finally:
+        whole.release()
+    return table, refit.model
+
+
+def tuned_on_folder(spark: SparkSession, folder: str, candidates: list[BoostParams], seed: int = SPLIT_SEED,
+                    train_share: float = TRAIN_SHARE) -> tuple[list[tuple], BoostedTreesModel]:
+    """``tuned`` over the sales tables in ``folder``."""
+    return tuned(spark, fit_store.sales_dataset(spark, folder, (seed, train_share)), fit_store.sales_dataset(spark, folder), candidates)
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validation RMSE of each grid candidate and the chosen one (refitted on all rows)."""
-    table, _, _, _ = grid_search_table(spark, folder, param_grid_build())
-    return spark.createDataFrame([(c, r, e, v, b) for c, r, e, _, _, v, b in table],
-                                 "candidate int, num_round int, eta double, validation_rmse double, is_best boolean")
+    table, _ = tuned_on_folder(spark, folder, param_grid_build())
+    return spark.createDataFrame(table, CANDIDATE_SCHEMA).select("candidate", "num_round", "eta", "validation_rmse", "is_best")
+
+
+def save_job(spark: SparkSession, out: str, encoding: feat.SalesFeatureEncoding, table: list[tuple], model: BoostedTreesModel) -> DataFrame:
+    """Write encoding and trees together under ``out/model``, then the candidates, which mark the job as done."""
+    encoding.save(spark, f"{out}/model/encoding")
+    model.save(spark, f"{out}/model/trees")
+    spark.createDataFrame(table, CANDIDATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/candidates")
+    return spark.read.parquet(f"{out}/candidates")
 
 
 def run_sales_model_job(spark: SparkSession, folder: str, out: str,
@@ -173,26 +193,57 @@ def run_sales_model_job(spark: SparkSession, folder: str, out: str,
     trees together under ``out/model``; the candidate table goes to ``out/candidates``.
     """
     _, encoding = training_rows(spark, folder)
-    table, refit, n_train, n_valid = grid_search_table(spark, folder, candidates or param_grid_build())
-    encoding.save(spark, f"{out}/model/encoding")
-    refit.save(spark, f"{out}/model/trees")
-    result = spark.createDataFrame(
-        [(*t, n_train, n_valid) for t in table],
-        "candidate int, num_round int, eta double, max_depth int, subsample double, validation_rmse double, "
-        "is_best boolean, train_rows bigint, validation_rows bigint")
-    result.coalesce(1).write.mode("overwrite").parquet(f"{out}/candidates")
-    return spark.read.parquet(f"{out}/candidates")
+    return save_job(spark, out, encoding, *tuned_on_folder(spark, folder, candidates or param_grid_build()))
+
+
+def run_sales_job_on_lines(spark: SparkSession, sales_lines: DataFrame, store_lines: DataFrame, out: str,
+                           candidates: list[BoostParams] | None = None) -> DataFrame:
+    """The whole sales job from the lines of arrived CSV files (file_name, line_no, line).
+
+    Loads new files into the typed and quarantine tables ``out/sales`` and ``out/stores``,
+    then builds, tunes, refits and saves as ``run_sales_model_job`` does, in a new folder
+    under ``out/runs``. Without a valid trading row it fails with "no training rows".
+    """
+    sales = load_new_files(sales_lines, SALES_FEED, f"{out}/sales").rows
+    stores = load_new_files(store_lines, STORES_FEED, f"{out}/stores").rows.drop("file_name", "line_no")
+    sales = sales.withColumn("sale_date", F.date_format("sale_date", "yyyy-MM-dd")).withColumnRenamed("file_name", "source_file")
+    run = f"{out}/runs/{uuid.uuid4().hex}"
+    encoded, rejected, encoding = feat.build_sales_features(sales, stores)
+    encoded.withColumn("y", F.col("log_sales").cast("double")).write.parquet(f"{run}/features")
+    rejected.write.parquet(f"{run}/rejected")
+
+    def dataset(split: bool) -> fit_store.Dataset:
+        rows = spark.read.parquet(f"{run}/features").select(*LINE_KEYS, "features", "y")
+        rows = split_by_ratio(rows, LINE_KEYS, TRAIN_SHARE, SPLIT_SEED) if split else rows
+        return fit_store.Dataset(("lines", run, split), lambda: rows, "y", LINE_KEYS, "is_train" if split else None)
+
+    return save_job(spark, run, encoding, *tuned(spark, dataset(True), dataset(False), candidates or param_grid_build()))
+
+
+def run_sales_job_on_files(spark: SparkSession, sales_path: str, stores_path: str, out: str,
+                           candidates: list[BoostParams] | None = None) -> DataFrame:
+    """The whole sales job from the folder of the sales CSV files and that of the store CSV files."""
+    return run_sales_job_on_lines(spark, read_csv_lines(spark, sales_path, SALES_PREFIX), read_csv_lines(spark, stores_path, STORES_PREFIX),
+                                  out, candidates)
+
+
+def sales_job_from_files(spark: SparkSession, folder: str, candidates: list[BoostParams] | None = None) -> DataFrame:
+    """The whole sales job over the CSV files whose lines ``feed_lines`` holds."""
+    lines = read_table(spark, folder, FEED_LINES)
+    done = run_sales_job_on_lines(spark, lines, lines, work_folder(spark, "sales-files"), candidates)
+    return done.select("num_round", "eta", "validation_rmse", "is_best", "train_rows", "validation_rows")
 
 
 def _job_run(spark: SparkSession, folder: str) -> str:
-    """Folder of a finished run of the sales job over the present files in ``folder``; runs it if there is none."""
-    inputs = fit_store.input_fingerprint(spark, folder, (STORE_DAYS, STORE_MASTER))
-    base = f"{shared_folder(spark)}/treelift-jobs/sales-model-{hashlib.sha1(repr(inputs).encode()).hexdigest()[:16]}"
+    """Folder of a finished run of the sales job with the present files and settings; runs it if there is none."""
+    candidates = param_grid_build()
+    state = (fit_store.input_fingerprint(spark, folder, (STORE_DAYS, STORE_MASTER)), candidates, SPLIT_SEED, TRAIN_SHARE)
+    base = f"{shared_folder(spark)}/treelift-jobs/sales-model-{hashlib.sha1(repr(state).encode()).hexdigest()[:16]}"
     runs = finished_runs(spark, base, "candidates")
     if runs:
         return runs[0]
     out = f"{base}/{uuid.uuid4().hex}"
-    run_sales_model_job(spark, folder, out)
+    run_sales_model_job(spark, folder, out, candidates)
     return out
 
 

@@ -10,19 +10,21 @@ code generation with no Python in the path.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelift.functions.dates import strict_date
+from treelift.session import finished_runs
 
 SALES_PREFIX = "incoming/sales/"
 STORES_PREFIX = "incoming/stores/"
 SCREENING_PREFIX = "incoming/screening/"
 
-# Stands for a comma within quotes while a line is split; no text line holds it.
-_QUOTED_COMMA = "\x01"
+# While a line is split, this character begins a two-character code: one for a comma within quotes, one for itself.
+_CODE = "\x01"
 _INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 
@@ -36,9 +38,12 @@ def split_fields(text: Column) -> Column:
 
     A comma ends a field when an even number of quotes follows it.
     """
-    backwards = F.reverse(F.split(text, '"', -1))
-    guarded = F.reverse(F.transform(backwards, lambda piece, after: F.when(after % 2 == 1, F.translate(piece, ",", _QUOTED_COMMA)).otherwise(piece)))
-    return F.transform(F.split(F.array_join(guarded, ""), ",", -1), lambda field: F.translate(field, _QUOTED_COMMA, ","))
+    def swapped(column: Column, old: str, new: str) -> Column:
+        return F.replace(column, F.lit(old), F.lit(new))
+
+    backwards = F.reverse(F.split(swapped(text, _CODE, _CODE + "c"), '"', -1))
+    guarded = F.reverse(F.transform(backwards, lambda piece, after: F.when(after % 2 == 1, swapped(piece, ",", _CODE + "q")).otherwise(piece)))
+    return F.transform(F.split(F.array_join(guarded, ""), ",", -1), lambda field: swapped(swapped(field, _CODE + "q", ","), _CODE + "c", _CODE))
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,7 @@ class FeedSchema:
     prefix: str
     fields: tuple[Field, ...]
     header: bool
+    quoted: bool = True                   # whether double quotes may enclose a field
 
 
 # Daily sales files: a header, then nine fields in landed-table order.
@@ -80,7 +86,7 @@ SCREENING_FEED = FeedSchema(SCREENING_PREFIX, (
     Field("visits", INT), Field("glucose", INT), Field("pressure", INT), Field("skinfold", INT),
     Field("insulin", INT), Field("mass_index", DOUBLE), Field("family_score", DOUBLE),
     Field("age", INT), Field("outcome", INT),
-), header=False)
+), header=False, quoted=False)
 
 FEEDS = (SALES_FEED, STORES_FEED, SCREENING_FEED)
 
@@ -90,7 +96,7 @@ def screening_feed(column_names: list[str]) -> FeedSchema:
     if len(column_names) != len(SCREENING_FEED.fields):
         raise ValueError(f"expected {len(SCREENING_FEED.fields)} column names")
     fields = tuple(Field(n, f.kind) for n, f in zip(column_names, SCREENING_FEED.fields))
-    return FeedSchema(SCREENING_PREFIX, fields, header=False)
+    return FeedSchema(SCREENING_PREFIX, fields, header=False, quoted=False)
 
 
 def read_csv_lines(spark: SparkSession, path: str, name_prefix: str | None = None) -> DataFrame:
@@ -117,7 +123,8 @@ def _typed(text: Column, kind: str) -> Column:
     if kind in (INT, BIGINT):
         return F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast(kind))
     if kind == DOUBLE:
-        return F.when(text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
+        number = F.when(text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
+        return F.when(F.abs(number) < float("inf"), number)
     if kind == DATE:
         return strict_date(text)
     return text
@@ -161,7 +168,7 @@ def parse_feed(feed_lines: DataFrame, schema: FeedSchema) -> DataFrame:
     if schema.header:
         lines = lines.filter(F.col("line_no") != 1)
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    parts = split_fields(text)
+    parts = split_fields(text) if schema.quoted else F.split(text, ",", -1)
     staged = lines.select("file_name", "line_no", parts.alias("__parts"))
     checks, values = _field_checks(schema, F.col("__parts"))
     count_ok = F.size("__parts") == len(schema.fields)
@@ -192,30 +199,53 @@ def feed_line_errors(feed_lines: DataFrame, feeds=FEEDS) -> DataFrame:
     return out
 
 
-def write_feed_load(feed_lines: DataFrame, schema: FeedSchema, table_path: str,
-                    quarantine_path: str) -> None:
-    """Append newly arrived files of one feed to its typed and quarantine tables.
+def quarantine_summary(feed_lines: DataFrame, feeds=FEEDS) -> DataFrame:
+    """Rejected lines of the known feeds per file, reason and field.
 
-    Landed files are immutable, so a file already present in either table is
-    skipped: rerunning over the same files adds no row twice.
+    ``line_count`` counts all lines of the file but its header and empty ones;
+    ``feed_date`` is the folder between the second and third slash if it names a date.
+    """
+    lines = None
+    for schema in feeds:
+        parsed = parse_feed(feed_lines, schema).select("file_name", "reason", "field")
+        lines = parsed if lines is None else lines.unionByName(parsed)
+    # One small row for each file and outcome; valid lines have no reason.
+    counts = lines.groupBy("file_name", "reason", "field").agg(F.count("*").alias("rejected_count"))
+    lines_of = counts.groupBy("file_name").agg(F.sum("rejected_count").alias("line_count"))
+    return counts.where("reason is not null").join(lines_of, "file_name").select(
+        "file_name", strict_date(F.get(F.split("file_name", "/"), F.lit(2))).alias("feed_date"), "reason", "field",
+        "rejected_count", "line_count", (F.col("rejected_count") / F.col("line_count")).alias("rejected_share"))
+
+
+@dataclass(frozen=True)
+class LoadedFeed:
+    """What has been loaded of one feed: its typed rows and its rejected lines."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def load_new_files(feed_lines: DataFrame, schema: FeedSchema, folder: str) -> LoadedFeed:
+    """Load the files that ``folder`` doesn't hold yet and return all that it then holds.
+
+    Landed files are immutable. Every call writes a batch of its own: the rejected lines,
+    then the names of its files, then the typed rows. Only a batch whose rows are
+    complete counts, so one that was interrupted is loaded again, and a rerun over the
+    same files adds nothing. Two loads of one feed must not run at the same time.
     """
     spark = feed_lines.sparkSession
-    seen = None
-    for path in (table_path, quarantine_path):
-        try:
-            names = spark.read.parquet(path).select("file_name")
-        except Exception:  # the table does not exist yet
-            continue
-        seen = names if seen is None else seen.unionByName(names)
-    fresh = feed_lines
-    if seen is not None:
-        fresh = feed_lines.join(seen.distinct(), "file_name", "left_anti")
-    parsed = parse_feed(fresh, schema).persist()
+    arrived = feed_lines.filter(F.col("file_name").startswith(schema.prefix))
+    done = finished_runs(spark, folder, "rows")
     names = [f.name for f in schema.fields]
-    try:
-        parsed.filter(F.col("reason").isNull()).select("file_name", "line_no", *names) \
-            .write.mode("append").parquet(table_path)
-        parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "field") \
-            .write.mode("append").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    if done:
+        loaded = spark.read.parquet(*[f"{run}/files" for run in done])
+        arrived = arrived.join(loaded, "file_name", "left_anti")
+    if not done or arrived.limit(1).count():
+        run = f"{folder}/{uuid.uuid4().hex}"
+        valid, rejected = load_feed(arrived, schema)
+        rejected.write.parquet(f"{run}/rejected")
+        arrived.select("file_name").distinct().write.parquet(f"{run}/files")
+        valid.write.parquet(f"{run}/rows")
+        done.append(run)
+    rows, rejected = (spark.read.parquet(*[f"{run}/{part}" for run in done]) for part in ("rows", "rejected"))
+    return LoadedFeed(rows.select("file_name", "line_no", *names), rejected)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_DAYS = "store_days"
+LATER_STORE_DAYS = "later_store_days"
 STORE_MASTER = "store_master"
 FEED_LINES = "feed_lines"
 FORECAST_REQUESTS = "forecast_requests"
