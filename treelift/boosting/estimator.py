@@ -94,7 +94,11 @@ class BoostedTreesEstimator(Estimator, _BoosterParams):
 
 
 class BoostedTreesRegressionModel(Model, _BoosterParams):
-    """Scores rows with fitted trees: the margin for squared error, the probability for logistic."""
+    """Scores rows with fitted trees.
+
+    The prediction is the margin for squared error. For logistic loss it is the class, 0
+    or 1, and the column ``probability`` holds that of class 1.
+    """
 
     def __init__(self, trees: BoostedTreesModel | None = None):
         super().__init__()
@@ -102,5 +106,8 @@ class BoostedTreesRegressionModel(Model, _BoosterParams):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         df = _as_array(dataset, self.getOrDefault(self.featuresCol))
-        out = self.trees.transform(df, _FEATURES, self.getOrDefault(self.predictionCol))
-        return out.drop(_FEATURES)
+        prediction = self.getOrDefault(self.predictionCol)
+        if not self.trees.params.is_logistic:
+            return self.trees.transform(df, _FEATURES, prediction).drop(_FEATURES)
+        out = self.trees.transform(df, _FEATURES, "probability")
+        return out.withColumn(prediction, F.col("probability_class").cast("double")).drop(_FEATURES, "probability_class")

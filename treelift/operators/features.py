@@ -104,6 +104,22 @@ def impute_distance(distance: Column, mean_distance: Column | float) -> Column:
     return F.when(distance > 0, distance.cast("float")).otherwise(mean_col.cast("float"))
 
 
+def with_category_index(df: DataFrame, column: str, labels: list[str], out: str, unseen_fails: bool = True) -> DataFrame:
+    """Add ``out``, the place of ``column``'s text among ``labels``; null counts as the empty text.
+
+    A text that isn't there fails the job or, without ``unseen_fails``, gives null.
+    """
+    value = F.coalesce(F.col(column), F.lit(""))
+    places = F.posexplode(F.from_json(F.lit(json.dumps(labels)), "array<string>")).alias("__at", "__label")
+    joined = (df.withColumn("__value", value)
+              .join(df.sparkSession.range(1).select(places), F.col("__value") == F.col("__label"), "left"))
+    index = F.col("__at").cast("double")
+    if unseen_fails:
+        message = F.concat(F.lit(f"category value unseen in training for {column}: "), F.col("__value"))
+        index = F.when(F.col("__at").isNull(), F.raise_error(message)).otherwise(index)
+    return joined.withColumn(out, index).drop("__value", "__at", "__label")
+
+
 def has_unseen() -> Column:
     """Whether an encoded row holds a category value that the encoding wasn't fitted on."""
     return F.greatest(*[F.col(f"{c}_index").isNull() for c in CATEGORY_COLUMNS])
@@ -117,21 +133,6 @@ class SalesFeatureEncoding:
     row_count: int
     vocabularies: dict[str, list[str]] = field(default_factory=dict)
 
-    def _indexed(self, df: DataFrame, unseen_fails: bool) -> DataFrame:
-        """Join each category column to its labels: adds one index a column, null if the value is unseen."""
-        out = df
-        for c in CATEGORY_COLUMNS:
-            value = F.coalesce(F.col(c), F.lit(""))
-            labels = F.from_json(F.lit(json.dumps(self.vocabularies[c])), "array<string>")
-            vocabulary = df.sparkSession.range(1).select(F.posexplode(labels).alias("__at", "__label"))
-            out = out.withColumn("__value", value).join(vocabulary, F.col("__value") == F.col("__label"), "left")
-            index = F.col("__at").cast("double")
-            if unseen_fails:
-                message = F.concat(F.lit(f"category value unseen in training for {c}: "), value)
-                index = F.when(F.col("__at").isNull(), F.raise_error(message)).otherwise(index)
-            out = out.withColumn(f"{c}_index", index).drop("__value", "__at", "__label")
-        return out
-
     def transform(self, rows: DataFrame, unseen_fails: bool = True) -> DataFrame:
         """Add date parts, the imputed distance, category indices and ``features``.
 
@@ -143,7 +144,8 @@ class SalesFeatureEncoding:
         out = (rows.withColumn("day", day).withColumn("month", month).withColumn("year", year)
                .withColumn("competition_distance_imputed",
                            impute_distance(F.col("competition_distance"), self.mean_distance)))
-        out = self._indexed(out, unseen_fails)
+        for c in CATEGORY_COLUMNS:
+            out = with_category_index(out, c, self.vocabularies[c], f"{c}_index", unseen_fails)
         return out.withColumn("features", F.array(*[F.col(c).cast("double") for c in FEATURE_SLOTS]))
 
     def save(self, spark: SparkSession, path: str) -> None:

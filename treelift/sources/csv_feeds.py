@@ -91,6 +91,12 @@ SCREENING_FEED = FeedSchema(SCREENING_PREFIX, (
 FEEDS = (SALES_FEED, STORES_FEED, SCREENING_FEED)
 
 
+def numeric_feed(names: list[str], prefix: str, kinds: list[str] | None = None) -> FeedSchema:
+    """Headerless numeric files with any number of fields; without ``kinds`` all are decimals and the last, the label, is an integer."""
+    kinds = kinds or [*[DOUBLE] * (len(names) - 1), INT]
+    return FeedSchema(prefix, tuple(map(Field, names, kinds)), header=False, quoted=False)
+
+
 def screening_feed(column_names: list[str]) -> FeedSchema:
     """The screening feed with caller-given column names (same kinds, same order)."""
     if len(column_names) != len(SCREENING_FEED.fields):
