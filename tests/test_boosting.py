@@ -138,3 +138,19 @@ def test_params_validation():
     src = {"eta": 0.1, "lambda": 2.0, "ntreelimit": 1000}
     p = BoostParams.from_dict(src)
     assert (p.reg_lambda, p.tree_limit) == (2.0, 1000) and src == {"eta": 0.1, "lambda": 2.0, "ntreelimit": 1000}
+
+
+@pytest.mark.parametrize("objective", ["reg:linear", "binary:logistic"])
+def test_stumps_match_the_histogram_trainer(spark, objective):
+    from treelift.boosting.stumps import fit_stumps
+
+    rows = [(i, [float(i * 37 % 101) / 7, float(i % 3), 1.0], float((i * 37 % 101 > 40) ^ (i % 11 == 0))) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, features array<double>, label double").repartition(7)
+    params = BoostParams(objective=objective, max_depth=1, num_round=3, max_bin=0)
+    exact, histogram = fit_stumps(df, params), train(df, params, key_cols=["id"])
+    for a, b in zip(exact.model.trees, histogram.model.trees, strict=True):
+        assert (a.feature, a.threshold[0]) == (b.feature, b.threshold[0])
+        assert a.weight == pytest.approx(b.weight)
+    assert [m.train_loss for m in exact.metrics] == pytest.approx([m.train_loss for m in histogram.metrics])
+    with pytest.raises(ValueError, match="no training rows"):
+        fit_stumps(df.limit(0), params)

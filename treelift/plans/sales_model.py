@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from treelift.boosting.model import BoostedTreesModel
 from treelift.boosting.params import BoostParams
-from treelift.boosting.trainer import TrainResult, train
+from treelift.boosting.stumps import fit_stumps
+from treelift.boosting.trainer import TrainResult
 from treelift.operators import features as feat
 from treelift.operators.splits import split_by_ratio
 from treelift.operators.stats import rmse
@@ -68,8 +69,7 @@ def _round_rows(result: TrainResult, metric: str) -> list[tuple]:
 def depth_one_regression_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Two squared-error rounds of one split each on the sales features, exact thresholds."""
     rows, _ = training_rows(spark, folder)
-    result = train(rows.withColumn("y", F.col("log_sales").cast("double")), DEPTH_ONE_PARAMS,
-                   "features", "y", LINE_KEYS)
+    result = fit_stumps(rows, DEPTH_ONE_PARAMS, "features", "log_sales")
     return spark.createDataFrame(_round_rows(result, "rmse"),
                                  "round int, slot int, threshold double, gain double, left_weight double, "
                                  "right_weight double, rmse double")
@@ -78,8 +78,7 @@ def depth_one_regression_rounds(spark: SparkSession, folder: str) -> DataFrame:
 def depth_one_logistic_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Two logistic rounds of one split each on the screening features, exact thresholds."""
     examples = screening_plans.screening_examples(read_table(spark, folder, SCREENING))
-    result = train(examples, DEPTH_ONE_PARAMS.with_(objective="binary:logistic"), "features", "label",
-                   ["record_id"])
+    result = fit_stumps(examples, DEPTH_ONE_PARAMS.with_(objective="binary:logistic"))
     return spark.createDataFrame(_round_rows(result, "logloss"),
                                  "round int, slot int, threshold double, gain double, left_weight double, "
                                  "right_weight double, logloss double")
