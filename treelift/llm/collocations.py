@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from treelift.llm.common import saved
+from treelift.llm.common import bitmap, in_bitmap, saved
 from treelift.llm.word_hashes import mix, utf8
 from treelift.session import ship_package
 from treelift.sources.tables import read_table
@@ -30,8 +30,7 @@ LEAST = 30
 REPORTED = 2000
 # A phrase is dropped if a longer one around it is at least this frequent, in hundredths.
 COVERED = 80
-# Bits that mark frequent runs for the next length, and phrases that one trie holds.
-MARKS = 1 << 26
+# Phrases that one trie holds.
 PHRASES = 500_000
 # Bytes of text and runs of words that a task looks at together.
 SLICE, GATHERED = 1 << 20, 1 << 19
@@ -101,11 +100,6 @@ def _runs(words: np.ndarray, piece: np.ndarray, size: int) -> list[np.ndarray]:
     return runs
 
 
-def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(MARKS - 1)
-    return (marks[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _extended(size: int, marks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of ``size`` words whose shorter runs are marked: (run, word, often), the run without its last word."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -121,7 +115,7 @@ def _extended(size: int, marks: Broadcast, batches: Iterator[pa.RecordBatch]) ->
             if len(words) < size:
                 continue
             run = _runs(words, piece, size - 1)[-1]
-            known = _marked(marks.value, run)
+            known = in_bitmap(marks.value, run)
             at = np.flatnonzero(known[:-1] & known[1:] & (piece[size - 1:] == piece[:1 - size]))
             held.append((run[at], words[at + size - 1]))
             if sum(len(run) for run, _ in held) > GATHERED:
@@ -222,15 +216,6 @@ def _occurrences(trie: Broadcast, numbers: Broadcast, batches: Iterator[pa.Recor
     yield pa.record_batch([pa.array(numbers.value[trie.value.phrase[found]]), pa.array(total[found])], ["number", "often"])
 
 
-def _marks(spark: SparkSession, hashes: DataFrame) -> Broadcast:
-    """A bitmap of ``hashes``; at most ``MARKS`` / 64 rows reach the driver, however many hashes there are."""
-    at = F.col("hash").bitwiseAND(F.lit(MARKS - 1))
-    words = hashes.groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow()
-    marks = np.zeros(MARKS // 64, np.uint64)
-    marks[np.asarray(words["at"])] = np.asarray(words["bits"]).view(np.uint64)
-    return spark.sparkContext.broadcast(marks)
-
-
 def _candidates(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """Every phrase that may occur ``least`` times: number, lang, words and hashes (one per word)."""
     spark = docs.sparkSession
@@ -242,7 +227,7 @@ def _candidates(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     single = words.select("hash", "lang", F.array("word").alias("words"), F.array("hash").alias("hashes"))
     shorter, found = single, None
     for size in range(2, LONGEST + 1):
-        marks = _marks(spark, shorter)
+        marks = bitmap(shorter)
         runs = docs.mapInArrow(lambda batches, size=size, marks=marks: _extended(size, marks, batches), "run long, word long, often long")
         frequent = saved(runs.groupBy("run", "word").agg(F.sum("often").alias("often")).where(F.col("often") >= least).select("run", "word"), "runs")
         last = words.select(F.col("hash").alias("word"), F.col("word").alias("text"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from treelift.session import work_folder
 
 # A key of a joined table is dealt to this many tasks, however many rows carry it.
 SALTS = 16
+# Size of bitmaps that filter rows before a shuffle: 8 MB.
+BITS = 1 << 26
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -36,6 +40,25 @@ def join_hot(rows: DataFrame, by_key: DataFrame, on: list[str], spread: Column,
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def bitmap(hashes: DataFrame) -> Broadcast:
+    """A broadcast bitmap of the column ``hash`` (long), to tell rows that may be among ``hashes`` from those that aren't.
+
+    At most ``BITS`` / 64 rows reach the driver, however many hashes there are.
+    """
+    spark = hashes.sparkSession
+    words = (hashes.groupBy(F.shiftright(F.col("hash").bitwiseAND(F.lit(BITS - 1)), 6).alias("at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(BITS // 64, np.uint64)
+    bits[np.asarray(words["at"])] = np.asarray(words["bits"]).view(np.uint64)
+    return spark.sparkContext.broadcast(bits)
+
+
+def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each of ``hashes`` (unsigned) may be in the bitmap; false only if it isn't."""
+    at = hashes & np.uint64(BITS - 1)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b): one row (node, root) per node, the smallest node as root.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treelift.llm.common import components, join_hot, saved
+from treelift.llm.common import bitmap, components, in_bitmap, join_hot, saved
 from treelift.llm.word_hashes import parts, shingle_hashes, word_hashes
 from treelift.session import ship_package
 from treelift.sources.tables import read_table
@@ -211,7 +211,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     tasks = max(1, (members.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES)
     # One row of each text that has a partner; only repeated rows are left to drop. The id is null if all rows of the text have none.
     row = ["key", "no_id", "some_id"]
-    whole = (_texts(docs).select(*_row_name("doc_id"), "text")
+    # Only their texts are moved: a bitmap of the rows sorts out nearly all others where they are read.
+    wanted = bitmap(members.select(*_row_name("first_id")).select(F.xxhash64(*row).alias("hash")))
+
+    @F.arrow_udf("boolean")
+    def has_partner(hashes: pa.Array) -> pa.Array:
+        return pa.array(in_bitmap(wanted.value, np.asarray(hashes).view(np.uint64)))
+
+    whole = (_texts(docs).select(*_row_name("doc_id"), "text").where(has_partner(F.xxhash64(*row)))
              .join(members.select(*_row_name("first_id"), "root", "members", "copies"), row).dropDuplicates(row)
              .withColumn("shingles", F.arrow_udf(shingle_sets, "binary")("text")))
     exact = (_cells(whole.select("key", "root", "members", "copies", "shingles"), "members", SMALL).withColumn("task", _task_of("root", tasks))
