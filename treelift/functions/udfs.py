@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from treelift.session import DEFAULT_BROADCAST_ROW_LIMIT, join_dimension, ship_package
+from treelift.session import ship_package
 
 
 def row_udf(fn: Callable, return_type: T.DataType | str) -> Callable[..., Column]:
@@ -44,8 +44,7 @@ def batch_udf(fn: Callable[[pd.Series], pd.Series], return_type: T.DataType | st
 def grouped_map(df: DataFrame, keys: Sequence[str],
                 summarize: Callable[[pd.DataFrame], pd.DataFrame], summary_schema: str,
                 merge: Callable[[pd.DataFrame], pd.DataFrame], merged_schema: str,
-                apply: Callable[[pd.DataFrame], pd.DataFrame], output_schema: str,
-                broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+                apply: Callable[[pd.DataFrame], pd.DataFrame], output_schema: str) -> DataFrame:
     """Apply a group function given as summarize / merge / apply (see module doc).
 
     ``summarize`` folds one Arrow batch into one partial state per key it holds
@@ -63,7 +62,7 @@ def grouped_map(df: DataFrame, keys: Sequence[str],
 
     partial = df.mapInPandas(_partials, summary_schema)
     merged = partial.groupBy(*keys).applyInPandas(merge, merged_schema)
-    with_state = join_dimension(df, merged, keys, "inner", broadcast_row_limit)
+    with_state = df.join(merged, keys)
 
     def _apply(batches):
         for pdf in batches:

@@ -19,6 +19,7 @@ from treelift.functions.dates import date_parts, strict_date
 from treelift.functions.scalar import log_target
 from treelift.operators.cleaning import clean_stores, distinct_lines, filter_trading_days
 from treelift.operators.joins import join_sales_stores
+from treelift.session import work_folder, write_and_reread
 
 # The five text columns coded as category indices, in vocabulary order.
 CATEGORY_COLUMNS = ("state_holiday", "school_holiday", "store_type", "assortment", "promo_interval")
@@ -214,7 +215,9 @@ def feature_table(encoded: DataFrame) -> DataFrame:
 def build_sales_features(store_days: DataFrame, store_master: DataFrame
                          ) -> tuple[DataFrame, DataFrame, SalesFeatureEncoding]:
     """Run the feature pipeline: returns (encoded rows with line keys, rejected rows, encoding)."""
-    valid, rejected = prepare_feature_rows(store_days, store_master)
+    # Written once, as both the fit and the encoding read the rows.
+    rows = write_and_reread(joined_trading_rows(store_days, store_master), work_folder(store_days.sparkSession, "trading-rows"))
+    valid, rejected = split_valid(rows)
     encoding = fit_encoding(valid)
     return encode_sales_rows(valid, encoding), rejected, encoding
 

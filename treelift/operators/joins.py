@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from treelift.session import DEFAULT_BROADCAST_ROW_LIMIT, join_dimension
 
-
-def join_sales_stores(lines: DataFrame, stores: DataFrame,
-                      broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_sales_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Inner equi-join of sales lines to store attributes on ``store_id``.
 
-    Lines of an absent store vanish; a store listed k times gives each of its
-    lines k rows. The store table is broadcast when its row count is within
-    ``broadcast_row_limit``; otherwise Spark shuffles both sides and adaptive
-    execution splits the partition of a hot store.
+    Lines of an absent store vanish; a store listed k times gives each of its lines k
+    rows. Spark broadcasts the stores if their size allows it; otherwise it shuffles
+    both sides, and adaptive execution splits the partition of a hot store.
     """
-    return join_dimension(lines, stores, "store_id", "inner", broadcast_row_limit)
+    return lines.join(stores, "store_id")

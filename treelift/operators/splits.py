@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from treelift.session import DEFAULT_BROADCAST_ROW_LIMIT
-
 _TWO_53 = float(2 ** 53)
 # Hash prefixes counted to locate the boundary of an exact split.
 _EXACT_SPLIT_BUCKETS = 1 << 16
@@ -36,8 +34,7 @@ def split_by_ratio(df: DataFrame, keys: Sequence[str], train_share: float = 0.8,
     return df.withColumn(out, uniform_draw(seed, keys) < F.lit(float(train_share)))
 
 
-def split_exact(df: DataFrame, key: str, test_share: float = 0.33, seed: int = 7,
-                out: str = "is_test", broadcast_row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+def split_exact(df: DataFrame, key: str, test_share: float = 0.33, seed: int = 7, out: str = "is_test") -> DataFrame:
     """Mark exactly ceil(test_share * n) rows as test: those with the smallest draws.
 
     The draw's top 16 bits form a bucket; bucket counts (a tiny aggregate) locate
@@ -52,18 +49,15 @@ def split_exact(df: DataFrame, key: str, test_share: float = 0.33, seed: int = 7
     need = math.ceil(round(test_share * total, 9))
     if need == 0:
         return with_draw.withColumn(out, F.lit(False)).drop("__u", "__b")
-    cum, boundary, take, edge_rows = 0, -1, 0, 0
+    cum, boundary, take = 0, -1, 0
     for r in counts:
         if cum + r["n"] >= need:
-            boundary, take, edge_rows = r["__b"], need - cum, r["n"]
+            boundary, take = r["__b"], need - cum
             break
         cum += r["n"]
     edge = with_draw.filter(F.col("__b") == boundary).select(F.col(key).alias("__k"), "__u")
     ranked = edge.withColumn("__r", F.row_number().over(Window.orderBy("__u", "__k")))
     chosen = ranked.filter(F.col("__r") <= take).select("__k", F.lit(True).alias("__in"))
-    # The boundary bucket's exact size is known from the counts above.
-    if edge_rows <= broadcast_row_limit:
-        chosen = F.broadcast(chosen)
     joined = with_draw.join(chosen, with_draw[key] == chosen["__k"], "left")
     flag = (F.col("__b") < boundary) | ((F.col("__b") == boundary) & F.coalesce(F.col("__in"), F.lit(False)))
     return joined.withColumn(out, flag).drop("__u", "__b", "__k", "__in")

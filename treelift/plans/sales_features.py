@@ -15,6 +15,7 @@ from treelift.operators.cleaning import (
 )
 from treelift.operators.joins import join_sales_stores
 from treelift.operators.splits import split_by_ratio
+from treelift.session import work_folder, write_and_reread
 from treelift.sources.tables import FORECAST_REQUESTS, STORE_DAYS, STORE_MASTER, read_table
 
 STORE_DAYS_COLUMNS = ("store_id", "day_of_week", "sale_date", "sales", "customers", "is_open", "promo",
@@ -35,9 +36,10 @@ def sales_features(spark: SparkSession, folder: str
 
 
 def sales_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Model-ready feature table of every valid trading store-day line."""
-    encoded, _, _ = sales_features(spark, folder)
-    return feat.feature_table(encoded)
+    """Write the model-ready features of every valid trading line, the rows set aside and the encoding; returns the features."""
+    out = work_folder(spark, "sales-features")
+    write_sales_feature_table(spark, folder, out)
+    return spark.read.parquet(f"{out}/features")
 
 
 def write_sales_feature_table(spark: SparkSession, folder: str, out: str) -> feat.SalesFeatureEncoding:
@@ -50,12 +52,9 @@ def write_sales_feature_table(spark: SparkSession, folder: str, out: str) -> fea
 
 
 def store_days_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed sales line once, all twelve columns unchanged."""
-    return distinct_lines(read_table(spark, folder, STORE_DAYS)).select(*STORE_DAYS_COLUMNS)
-
-
-def write_store_days_dedup(spark: SparkSession, folder: str, out: str) -> None:
-    store_days_dedup(spark, folder).write.mode("overwrite").parquet(out)
+    """Write a table that holds every landed sales line once, all twelve columns unchanged."""
+    lines = distinct_lines(read_table(spark, folder, STORE_DAYS)).select(*STORE_DAYS_COLUMNS)
+    return write_and_reread(lines, work_folder(spark, "store-days"))
 
 
 def project_sales_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from treelift.operators.stats import rmse
 from treelift.plans import fit_store
 from treelift.plans import screening as screening_plans
 from treelift.plans.sales_features import FEATURE_ROWS_CTES_SQL, sales_features
-from treelift.session import finished_runs, shared_folder, work_folder
+from treelift.session import finished_runs, shared_folder, work_folder, write_and_reread
 from treelift.sources.csv_feeds import SALES_FEED, SALES_PREFIX, STORES_FEED, STORES_PREFIX, load_new_files, read_csv_lines
 from treelift.sources.tables import FEED_LINES, FORECAST_REQUESTS, SCREENING, STORE_DAYS, STORE_MASTER, read_table
 
@@ -99,23 +99,23 @@ def fit_sales_regressor(spark: SparkSession, folder: str, params: BoostParams =
     return result.model, rounds
 
 
-def boost_regressor(spark: SparkSession, folder: str) -> DataFrame:
+def boost_regressor(spark: SparkSession, folder: str, params: BoostParams = SALES_PARAMS) -> DataFrame:
     """Training RMSE after each of the 100 rounds of the sales regressor."""
-    _, rounds = fit_sales_regressor(spark, folder)
+    _, rounds = fit_sales_regressor(spark, folder, params)
     return rounds
 
 
-def boost_predict(spark: SparkSession, folder: str) -> DataFrame:
+def boost_predict(spark: SparkSession, folder: str, params: BoostParams = SALES_PARAMS) -> DataFrame:
     """Predictions of the fitted sales regressor for every feature row, in log space."""
-    model, _ = fit_sales_regressor(spark, folder)
+    model, _ = fit_sales_regressor(spark, folder, params)
     encoded, _, _ = sales_features(spark, folder)
     return model.transform(encoded.select(*LINE_KEYS, "log_sales", "features"), "features", "prediction") \
         .select(*LINE_KEYS, "log_sales", "prediction")
 
 
-def scoring_tree_limit(spark: SparkSession, folder: str, limits=TREE_LIMITS) -> DataFrame:
+def scoring_tree_limit(spark: SparkSession, folder: str, limits=TREE_LIMITS, params: BoostParams = SALES_PARAMS) -> DataFrame:
     """RMSE when scoring with only the first trees, for each tree limit, in one pass."""
-    model, _ = fit_sales_regressor(spark, folder)
+    model, _ = fit_sales_regressor(spark, folder, params)
     encoded, _, _ = sales_features(spark, folder)
     rows = encoded.select("log_sales", "features")
     for lim in limits:
@@ -169,9 +169,9 @@ def tuned_on_folder(spark: SparkSession, folder: str, candidates: list[BoostPara
     return tuned(spark, fit_store.sales_dataset(spark, folder, (seed, train_share)), fit_store.sales_dataset(spark, folder), candidates)
 
 
-def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+def grid_search(spark: SparkSession, folder: str, candidates: list[BoostParams] | None = None) -> DataFrame:
     """Validation RMSE of each grid candidate and the chosen one (refitted on all rows)."""
-    table, _ = tuned_on_folder(spark, folder, param_grid_build())
+    table, _ = tuned_on_folder(spark, folder, candidates or param_grid_build())
     return spark.createDataFrame(table, CANDIDATE_SCHEMA).select("candidate", "num_round", "eta", "validation_rmse", "is_best")
 
 
@@ -262,16 +262,10 @@ def score_forecasts(spark: SparkSession, requests: DataFrame, store_master: Data
 
 
 def sales_forecast_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecasts of the tuned sales model for the September requests."""
-    out = _job_run(spark, folder)
-    return score_forecasts(spark, read_table(spark, folder, FORECAST_REQUESTS),
-                           read_table(spark, folder, STORE_MASTER), f"{out}/model")
-
-
-def write_forecasts(spark: SparkSession, folder: str, model_dir: str, out: str) -> None:
-    score_forecasts(spark, read_table(spark, folder, FORECAST_REQUESTS), read_table(spark, folder, STORE_MASTER),
-                    model_dir).write.mode("overwrite").parquet(out)
-
+    """Write the tuned sales model's forecasts for the September requests and return them."""
+    forecasts = score_forecasts(spark, read_table(spark, folder, FORECAST_REQUESTS), read_table(spark, folder, STORE_MASTER),
+                                f"{_job_run(spark, folder)}/model")
+    return write_and_reread(forecasts, work_folder(spark, "forecasts"))
 
 
 # ---------------------------------------------------------------------------

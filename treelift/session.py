@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, written-table lineage cuts and sized broadcasts."""
+"""Session-level helpers: shared work folders, saved results and written-table lineage cuts."""
 
 from __future__ import annotations
 
@@ -9,12 +9,6 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables with at most this many rows are broadcast to every task; larger
-# ones go through a shuffle join, where adaptive execution splits skewed keys.
-DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
-
 
 _shipped: set[str] = set()
 _ship_lock = threading.Lock()
@@ -107,19 +101,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     fs.delete(jvm_path, True)
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a fact table to a dimension table, broadcasting the dimension only when
-    a row count proves it small; otherwise a shuffle join is planned.
-    """
-    n = dim.count()
-    if n <= row_limit:
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
