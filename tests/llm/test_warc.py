@@ -1,15 +1,15 @@
 import gzip
 import hashlib
 
-from treelift.llm.warc import SEGMENT, VERSION, archived_payloads, chunked, pieces, read_archives, unchunked, write_archives
+from treelift.llm.warc import BOUNDARY, SEGMENT, VERSION, archived_payloads, chunked, pieces, read_archives, unchunked, write_archives
 
 SCHEMA = "page_id long, url string, html string, record_id string"
 
 
 def test_framing_round_trip():
-    for payload in (b"", b"x", "é東".encode() * 20_000, VERSION.encode() * 3, b"0\r\n\r\n"):
+    for payload in (b"", b"x", "é東".encode() * 20_000, BOUNDARY.encode() * 3, b"0\r\n\r\n"):
         assert unchunked(chunked(payload)) == payload
-        assert VERSION.encode() not in chunked(payload)
+        assert BOUNDARY.encode() not in chunked(payload)
         assert b"".join(pieces(payload, 7)) == payload
     assert unchunked(b"5\r\nab") is None and unchunked(b"zz\r\n") is None
 
@@ -18,7 +18,7 @@ def test_pages_survive_the_archive(spark, tmp_path):
     big = "é<p>text</p>\r\n\r\n" * 20_000
     copy = "same page " * 200
     rows = [(1, "http://a/1", big, "r"), (2, None, None, None), (3, "http://a/\r\nb c", "", "r"), (4, "u", copy, "r"), (9, "u", copy, "r"), (6, None, copy, "r"),
-            (7, "u", "short", "r"), (8, "u", "short", "r"), (8, "u", "short", "r"), (10, "u", f"about {VERSION} records {VERSION}", "r"), (None, "u", "no id", None)]
+            (7, "u", "short", "r"), (8, "u", "short", "r"), (8, "u", "short", "r"), (10, "u", f"about {VERSION} records {BOUNDARY}1\r\nWARC-Record-ID: <x>\r\n\r\n", "r"), (None, "u", "no id", None)]
     path = str(tmp_path / "warc")
     write_archives(spark.createDataFrame(rows, SCHEMA), path)
     records = read_archives(spark, path)
@@ -50,6 +50,21 @@ def test_broken_records_have_no_payload(spark, tmp_path):
     assert found == {"<a>": None, "<b>": b"abcdef", "<c>": b"plain body"}
 
 
+def test_foreign_archives(spark, tmp_path):
+    # Archives made up for this test: an older version, a record within a payload and a record that claims too much.
+    def record(version, name, block, length=None):
+        return f"WARC/{version}\r\nWARC-Type: resource\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {length or len(block)}\r\n\r\n{block}\r\n\r\n"
+
+    inner = "HTTP/1.1 200 OK\r\n\r\n" + record("1.0", "inner", "x") + record("1.1", "inner2", "")
+    archive = record("1.0", "a", "HTTP/1.1 200 OK\r\n\r\none") + record("1.0", "b", inner) + record("1.0", "c", "short", 60) + record("1.1", "d", "h\r\n\r\ntwo\r\n\r\n") + record("1.0", "e", inner)
+    for name, opened in (("a.warc", open), ("b.warc.gz", gzip.open)):
+        with opened(tmp_path / name, "wb") as file:
+            file.write(archive.encode())
+        found = {r.record_id: r.payload for r in read_archives(spark, str(tmp_path / name)).collect()}
+        body = inner.partition("\r\n\r\n")[2].encode()
+        assert found == {"<a>": b"one", "<b>": body, "<c>": None, "<d>": b"two\r\n\r\n", "<e>": body}
+
+
 def test_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).count() == 0

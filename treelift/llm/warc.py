@@ -3,8 +3,8 @@
 A page becomes a response record that holds the HTTP message with its body in chunked
 transfer framing. Messages over ``SEGMENT`` bytes are cut into a first record and
 continuation records. Pages whose payload is already in the archive become revisit
-records that refer to it. The reader splits archives at the version line, groups the
-segments by the identifier of the record that they continue, orders and joins them,
+records that refer to it. The reader splits archives between records, checks each
+record's length, groups the segments by the identifier of the record that they continue, orders and joins them,
 verifies the total length and then decodes the framing.
 """
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,9 @@ from treelift.llm.common import join_hot, saved
 from treelift.session import ship_package, work_folder
 from treelift.sources.tables import read_table
 
-# Every record begins with this line, which the reader splits at.
 VERSION = "WARC/1.1\r\n"
+# What stands between two records, whatever minor version they have. The reader splits here.
+BOUNDARY = "\r\n\r\nWARC/1."
 # Longest block of one record and longest piece of a chunked body, in bytes.
 SEGMENT = 1 << 15
 CHUNK = 1 << 13
@@ -54,8 +57,8 @@ def pieces(data: bytes, size: int, keep_apart: bytes = b"") -> list[bytes]:
 
 
 def chunked(payload: bytes) -> bytes:
-    """The payload in chunked transfer framing, in which the version line never appears."""
-    framed = [b"%x\r\n%s\r\n" % (len(part), part) for part in pieces(payload, CHUNK, VERSION.encode())]
+    """The payload in chunked transfer framing, in which the boundary of records never appears."""
+    framed = [b"%x\r\n%s\r\n" % (len(part), part) for part in pieces(payload, CHUNK, BOUNDARY.encode())]
     return b"".join(framed) + b"0\r\n\r\n"
 
 
@@ -129,23 +132,50 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 _PARSED = ("origin string, number int, total long, record_type string, page_id long, url string, refers_to string, digest string, block binary")
 
 
+def whole_records(parts: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Header fields and block of each record, from the parts between boundaries.
+
+    A block may itself hold a boundary: if a part is shorter than its Content-Length
+    says, the parts behind it are added as long as they fit. If they don't add up to that
+    length, the record is broken, its block is None, and they are records of their own.
+    """
+    waiting: deque[bytes] = deque()
+    while True:
+        part = waiting.popleft() if waiting else next(parts, None)
+        if part is None:
+            return
+        head, _, block = part.partition(b"\r\n\r\n")
+        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
+        if not fields.get("warc-record-id"):
+            continue
+        length = int(fields["content-length"]) if fields.get("content-length", "").isdecimal() else 0
+        added, size = 0, len(block)
+        while size < length:
+            if added == len(waiting):
+                following = next(parts, None)
+                if following is None:
+                    break
+                waiting.append(following)
+            size += len(BOUNDARY) + len(waiting[added])
+            added += 1
+        # Behind the last record of a file stand its closing line ends.
+        if added and length <= size <= length + 4:
+            block = BOUNDARY.encode().join([block, *(waiting.popleft() for _ in range(added))])
+        yield fields, block[:length] if len(block) >= length else None
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in _PARSED.split(", ")]
     types = {"number": pa.int32(), "total": pa.int64(), "page_id": pa.int64(), "block": pa.binary()}
     schema = pa.schema([(name, types.get(name, pa.string())) for name in names])
-    for batch in batches:
-        rows = []
-        for record in batch.column("value").cast(pa.binary()).to_pylist():
-            head, _, block = record.partition(b"\r\n\r\n")
-            fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
-            if not fields.get("warc-record-id"):
-                continue
-            length = int(fields.get("content-length", 0))
-            rows.append((fields.get("warc-segment-origin-id") or fields["warc-record-id"], int(fields["warc-segment-number"]) if "warc-segment-number" in fields else None,
-                         int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None,
-                         fields.get("warc-type"), int(fields["page-id"]) if "page-id" in fields else None, fields.get("warc-target-uri"),
-                         fields.get("warc-refers-to"), fields.get("warc-payload-digest"), block[:length] if len(block) >= length else None))
-        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows) if rows else [[]] * len(names), schema)], schema=schema)
+    parts = (part for batch in batches for part in batch.column("value").cast(pa.binary()).to_pylist())
+    records = whole_records(parts)
+    while found := list(islice(records, 1000)):
+        rows = [(fields.get("warc-segment-origin-id") or fields["warc-record-id"], int(fields["warc-segment-number"]) if "warc-segment-number" in fields else None,
+                 int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None,
+                 fields.get("warc-type"), int(fields["page-id"]) if "page-id" in fields else None, fields.get("warc-target-uri"),
+                 fields.get("warc-refers-to"), fields.get("warc-payload-digest"), block) for fields, block in found]
+        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
 
 def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +196,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: record_id, record_type, page_id, url, refers_to (record), digest (as
     stated), payload and payload_sha1. The payload is null for revisits, and for
-    records with a missing segment, a wrong total length or broken framing. Repeated
-    records are returned as often as they occur.
+    records with a missing segment, a wrong length or broken framing. Repeated records are
+    returned as often as they occur. Versions 1.0 and 1.1 are read, compressed or not. In
+    uncompressed files, a payload that holds another archive's records may be cut where
+    Spark divides the file.
     """
     ship_package(spark)
-    lines = spark.read.option("lineSep", VERSION).text(path).where("value <> ''")
+    lines = spark.read.option("lineSep", BOUNDARY).text(path)
     parsed = lines.mapInArrow(_parse, _PARSED)
     head = ["record_type", "page_id", "url", "refers_to", "digest"]
     # Only segmented records are moved to be joined; the others are whole as they are.
