@@ -54,3 +54,12 @@ def test_rows_that_stay_keep_their_columns(spark):
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, "z"), (1, "a b"), (3, "")]
     assert drop_exact_copies(docs.limit(0)).count() == 0
+
+
+def test_repeated_lines_make_few_chunks():
+    from treelift.llm.exact_dedup import SHORTEST
+
+    for line in range(200):  # some of these lines hold a place where texts are cut
+        data = f"the same line, number {line} \n".encode() * 2000
+        ends = cut_points(data)
+        assert ends[-1] == len(data) and len(ends) <= len(data) // SHORTEST + 1

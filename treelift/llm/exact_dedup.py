@@ -24,9 +24,11 @@ from treelift.session import ship_package
 from treelift.sources.tables import read_table
 
 # A chunk ends where the hash of the last WINDOW bytes has CUT_BITS zero bits: every
-# 4 KB on average. No chunk is longer than LONGEST bytes.
+# 4 KB on average. No chunk is longer than LONGEST bytes. None but the last of a text is
+# shorter than SHORTEST, so that repeated lines don't fall into a chunk each.
 WINDOW = 32
 CUT_BITS = 12
+SHORTEST = 1 << 10
 LONGEST = 1 << 16
 
 _SPACES = re.compile(r"[ \t-\r]+")
@@ -52,7 +54,7 @@ def cut_points(data: bytes) -> list[int]:
             rolling[reach:] = rolling[reach:] * np.uint32(0x01000193 ** reach % 2**32) + rolling[:-reach]
             reach *= 2
         for end in np.flatnonzero(rolling >> np.uint32(32 - CUT_BITS) == 0) + 1 + max(0, begin - WINDOW):
-            if end >= begin + WINDOW * (begin == 0) and end > low:
+            if end >= max(begin, low + SHORTEST):
                 while end - low > LONGEST:
                     low += LONGEST
                     ends.append(low)
