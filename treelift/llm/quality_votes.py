@@ -76,9 +76,12 @@ class Voters:
     @classmethod
     def fitted(cls, counts: np.ndarray, labels: np.ndarray) -> Voters:
         rarity = np.log((1 + len(counts)) / (1 + (counts[:, :TRIGRAMS] > 0).sum(axis=0))).astype(np.float32) + 1
-        terms = cls.weighted(counts, rarity)
-        directions = np.linalg.eigh(terms.T @ terms)[1][:, -DIRECTIONS:].astype(np.float32)
-        return cls(rarity, directions, _unit(terms @ directions), labels.astype(np.float32))
+
+        def blocks():  # the weighted terms of all voters are never held at once
+            return (cls.weighted(counts[low:low + BLOCK], rarity) for low in range(0, len(counts), BLOCK))
+
+        directions = np.linalg.eigh(sum(terms.T @ terms for terms in blocks()))[1][:, -DIRECTIONS:].astype(np.float32)
+        return cls(rarity, directions, np.concatenate([_unit(terms @ directions) for terms in blocks()]), labels.astype(np.float32))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if not len(self.labels):
