@@ -1,7 +1,7 @@
 import gzip
 import hashlib
 
-from treelift.llm.warc import BOUNDARY, SEGMENT, VERSION, archived_payloads, chunked, pieces, read_archives, unchunked, write_archives
+from treelift.llm.warc import BOUNDARY, SEGMENT, VERSION, archived_payloads, chunked, pieces, read_archives, unchunked, whole_records, write_archives
 
 SCHEMA = "page_id long, url string, html string, record_id string"
 
@@ -68,3 +68,8 @@ def test_foreign_archives(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_missed_boundary_loses_no_record():
+    first, second = (f"1\r\nWARC-Record-ID: <{name}>\r\nContent-Length: 5\r\n\r\na\r\n\r\n".encode() for name in "ab")
+    assert [block for _, block in whole_records(iter([first + BOUNDARY.encode() + second]))] == [b"a\r\n\r\n"] * 2

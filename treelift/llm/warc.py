@@ -161,6 +161,9 @@ def whole_records(parts: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byte
         # Behind the last record of a file stand its closing line ends.
         if added and length <= size <= length + 4:
             block = BOUNDARY.encode().join([block, *(waiting.popleft() for _ in range(added))])
+        # A boundary behind other line ends can escape Spark's reader where its buffer ends.
+        if block.startswith(BOUNDARY.encode(), length):
+            waiting.appendleft(block[length + len(BOUNDARY):])
         yield fields, block[:length] if len(block) >= length else None
 
 
