@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from treelift.boosting import model as model_mod
 from treelift.boosting.model import BoostedTreesModel
 from treelift.boosting.params import BoostParams
 from treelift.boosting.trainer import train
@@ -89,13 +88,20 @@ def test_training_error_never_rises(deep_model):
     assert losses[-1] < 0.5 * losses[0]
 
 
-def test_scoring_paths_agree_and_match_training(spark, deep_model, monkeypatch):
+def _plain_margin(model, x):
+    total = model.base_score
+    for t in model.trees:
+        node = 0
+        while t.feature[node] >= 0:
+            node = t.left[node] if x[t.feature[node]] < t.threshold[node] else t.right[node]
+        total += model.params.eta * t.weight[node]
+    return total
+
+
+def test_scores_match_a_plain_walk_and_training(deep_model):
     df, r = deep_model
-    native = r.model.transform(df).select("id", "label", "prediction")
-    monkeypatch.setattr(model_mod, "NATIVE_SCORING_NODE_LIMIT", 0)
-    arrow = {row["id"]: row["prediction"] for row in r.model.transform(df).select("id", "prediction").collect()}
-    rows = native.collect()
-    assert all(math.isclose(x["prediction"], arrow[x["id"]], rel_tol=1e-12, abs_tol=1e-12) for x in rows)
+    rows = r.model.transform(df).select("features", "label", "prediction").collect()
+    assert all(math.isclose(x["prediction"], _plain_margin(r.model, x["features"]), rel_tol=1e-12, abs_tol=1e-12) for x in rows)
     rmse = math.sqrt(sum((x["prediction"] - x["label"]) ** 2 for x in rows) / len(rows))
     assert math.isclose(rmse, r.metrics[-1].train_loss, rel_tol=1e-6)
 

@@ -5,9 +5,8 @@ A tree is a list of nodes. An internal node sends a row left when
 ``base_score + eta * (sum of the reached leaf weights)``, summed tree by tree in
 training order; the logistic objective maps it through the sigmoid.
 
-Small models are scored with native nested CASE expressions, which stay inside
-whole-stage code generation. Larger ones use one Arrow-batched pandas UDF that
-walks all trees with NumPy; the trees (a few kilobytes) ship with the function.
+Rows are scored by one Arrow-batched pandas UDF that walks all trees with NumPy;
+the trees (a few kilobytes) ship with the function.
 """
 
 from __future__ import annotations
@@ -24,9 +23,6 @@ from pyspark.sql import types as T
 from treelift.boosting.params import BoostParams
 from treelift.session import ship_package
 
-# Models with at most this many internal nodes are scored by native expressions.
-NATIVE_SCORING_NODE_LIMIT = 600
-
 
 @dataclass
 class Tree:
@@ -48,22 +44,11 @@ class Tree:
         self.cover.append(cover)
         return len(self.feature) - 1
 
-    @property
-    def n_internal(self) -> int:
-        return sum(1 for f in self.feature if f >= 0)
-
     def depth(self) -> int:
         def d(i):
             return 0 if self.feature[i] < 0 else 1 + max(d(self.left[i]), d(self.right[i]))
         return d(0) if self.feature else 0
 
-    def leaf_expr(self, value_of: callable, x: callable, node: int = 0) -> Column:
-        """CASE expression giving ``value_of(leaf)`` of the leaf a row reaches."""
-        if self.feature[node] < 0:
-            return F.lit(value_of(node))
-        return F.when(x(self.feature[node], node) , self.leaf_expr(value_of, x, self.left[node])) \
-            .otherwise(self.leaf_expr(value_of, x, self.right[node]))
-
 
 @dataclass
 class BoostedTreesModel:
@@ -79,24 +64,8 @@ class BoostedTreesModel:
 
     def margin_column(self, features: Column, tree_limit: int | None = None) -> Column:
         """Margin of each row as a Column over an array<double> feature column."""
-        trees = self.used_trees(tree_limit)
-        nodes = sum(t.n_internal for t in trees)
-        if nodes <= NATIVE_SCORING_NODE_LIMIT:
-            return self._native_margin(features, trees)
-        return self._arrow_margin(features, trees)
-
-    def _native_margin(self, features: Column, trees: list[Tree]) -> Column:
-        total = F.lit(float(self.base_score))
-        eta = float(self.params.eta)
-        for t in trees:
-            def x(f, node, t=t):
-                return features[f] < F.lit(float(t.threshold[node]))
-            total = total + F.lit(eta) * t.leaf_expr(lambda i, t=t: float(t.weight[i]), x)
-        return total
-
-    def _arrow_margin(self, features: Column, trees: list[Tree]) -> Column:
         ship_package(SparkSession.active())
-        packed = _pack(trees)
+        packed = _pack(self.used_trees(tree_limit))
         base, eta = float(self.base_score), float(self.params.eta)
 
         @F.pandas_udf(T.DoubleType())

@@ -19,9 +19,9 @@ On Spark:
 3. **Splits are chosen on the driver** from that histogram, whose size is fixed by
    the tree shape and bin count. Only the smaller child of each split is
    aggregated; its sibling is the parent minus it.
-4. **Margins are updated after each tree** in a new cached table, whose
-   materialising pass also yields the training and validation loss. The lineage
-   is cut with a reliable checkpoint after every tree.
+4. **Margins are updated after each tree** in a new table, written to the shared
+   checkpoint folder and cached. The pass that first reads it also yields the
+   training and validation loss.
 5. **Subsampling** draws each row from a hash of seed, tree number and row id, so
    a retried task draws the same rows.
 """
@@ -34,7 +34,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelift.boosting.model import BoostedTreesModel, Tree
@@ -43,18 +43,13 @@ from treelift.session import remove_own_folder, work_folder, write_and_reread
 
 # Relative tolerance within which split gains count as tied.
 GAIN_TIE_TOLERANCE = 1e-9
-# Trees grown between writes of the margin table to the shared checkpoint folder.
-# A write leaves the next tree a shallow plan (analysis time grows with plan depth,
-# which dominates small tables) and makes the margins survive executor loss; on
-# large tables the write itself dominates, so it happens every few trees.
-CHECKPOINT_EVERY = 1
-CHECKPOINT_EVERY_LARGE = 10
-LARGE_TABLE_ROWS = 5_000_000
 # Accuracy of the quantile sketches that place cut values.
 QUANTILE_ACCURACY = 10000
 # Rows per partition of the training table: each tree level scans it once, so few,
 # well-filled partitions keep the per-level task count low.
 ROWS_PER_PARTITION = 50_000
+# Partitions of the training table whose partial histograms one task adds up.
+PARTIALS_PER_TASK = 8
 _NO_SPLIT = 2 ** 31 - 1
 
 
@@ -98,6 +93,18 @@ class TrainResult:
     metrics: list[RoundMetrics] = field(default_factory=list)
 
 
+def _pass_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session of the same application for the passes over a training table.
+
+    What they shuffle is bounded by the tree's shape, so they are planned once;
+    adaptive execution would only add a planning step to each of thousands of passes.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    own.conf.set("spark.sql.shuffle.partitions", str(max(2, math.ceil(partitions / PARTIALS_PER_TASK))))
+    return own
+
+
 def _missing(features: Column) -> Column:
     return F.isnull(features) | F.exists(features, lambda v: v.isNull() | F.isnan(v))
 
@@ -146,8 +153,8 @@ def bin_features(df: DataFrame, features_col: str, label_col: str, key_cols: lis
     # A reliable checkpoint gives the iterations a shallow plan to start from; the
     # root node id is stored as a column so that routing code never depends on it.
     folder = work_folder(spark, "binned")
-    binned = write_and_reread(wide.select("__rid", "__y", "__train", *bins, F.lit(0).alias("__n0"))
-                              .repartition(num_partitions, "__rid"), folder).persist(StorageLevel.MEMORY_AND_DISK)
+    wide.select("__rid", "__y", "__train", *bins, F.lit(0).alias("__n0")).repartition(num_partitions, "__rid").write.parquet(folder)
+    binned = _pass_session(spark, num_partitions).read.parquet(folder).persist(StorageLevel.MEMORY_AND_DISK)
     stats = binned.agg(F.count(F.when(F.col("__train"), 1)).alias("n_train"),
                        F.count(F.when(~F.col("__train"), 1)).alias("n_valid"),
                        F.avg(F.when(F.col("__train"), F.col("__y"))).alias("mean_y")).first()
@@ -423,8 +430,6 @@ class BoostTrainer:
         spark = self.binned.df.sparkSession
         rounds = self.p.num_round if num_round is None else num_round
         base = self.base_score()
-        every = CHECKPOINT_EVERY if self.binned.train_rows + self.binned.validation_rows <= LARGE_TABLE_ROWS \
-            else CHECKPOINT_EVERY_LARGE
         work = work_folder(spark, "margins")
         cur = self.binned.df.selectExpr(*self.columns, f"{_num(base)} AS __m", "__n0 AS __r")
         history: list[RoundMetrics] = []
@@ -438,12 +443,10 @@ class BoostTrainer:
                     levels = pending.tree.depth()
                     routed = self._routed(cur, pending, levels)
                     leaf = f"element_at({pending.weights()}, __n{levels} + 1)"
-                    nxt = routed.selectExpr(*self.columns, f"__m + {_num(self.p.eta)} * {leaf} AS __m",
-                                            "__r + 1 AS __r")
-                    if rnd % every == 0:
-                        nxt = write_and_reread(nxt, f"{work}/round-{rnd}")
-                        written.append(f"{work}/round-{rnd}")
-                    cur = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+                    # A table read from files leaves the next tree a shallow plan, and outlives lost executors.
+                    written.append(f"{work}/round-{rnd}")
+                    cur = write_and_reread(routed.selectExpr(*self.columns, f"__m + {_num(self.p.eta)} * {leaf} AS __m", "__r + 1 AS __r"),
+                                           written[-1]).persist(StorageLevel.MEMORY_AND_DISK)
                 root = self._root_pass(cur, rnd, with_hist=rnd < rounds)
                 for old in held:
                     old.unpersist()
