@@ -1,11 +1,13 @@
 import glob
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.orc
 import pytest
 
 from treelift.llm.common import tokenizer_file
-from treelift.llm.token_orc import read_token_files, word_memo, write_token_files
+from treelift.llm.token_orc import WordEncoder, _checksums, read_token_files, text_ids, word_memo, write_token_files
 
 TEXTS = ["Hello world, it's  me.", None, "", "  lead and trail \n", "tab\tline\n\n  x", "naïve 東京 text x  y", "a \x1c b", "<|endoftext|> in <|endoftext|>",
          "x" * 5000, "word " * 30_000, "don't we'll  I'm", "　 wide", "A!! B!!\nC | D",
@@ -18,14 +20,11 @@ def tokenizer():
     from tokenizers import Tokenizer
 
     text = tokenizer_file("byte_bpe_50k.json").decode()
-    plain = Tokenizer.from_str(text)
-    plain.encode_special_tokens = True
-    return text, plain
+    return text, Tokenizer.from_str(text)
 
 
 def test_words_put_together_equal_whole_texts(tokenizer):
-    memo = word_memo(tokenizer[0])
-    for text, ids in zip(TEXTS, memo.ids_of([t or "" for t in TEXTS])):
+    for text, ids in zip(TEXTS, text_ids(tokenizer[0], [t or "" for t in TEXTS])):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer[1].encode(text or "", add_special_tokens=False).ids
 
 
@@ -36,6 +35,22 @@ def test_small_memo_changes_nothing(tokenizer):
     assert small.ids_of(texts) == memo.ids_of(texts)
 
 
+def test_words_forgotten_and_asked_for_again(tokenizer):
+    words = [" one", " two,", " three...", " x2!", " naïve", " 東京", "\n"]
+    small = WordEncoder(tokenizer[0], capacity=24)
+    for _ in range(3):
+        for word in words:
+            assert np.frombuffer(small([word])[0], "<u4").tolist() == tokenizer[1].encode(word, add_special_tokens=False).ids
+
+
+def test_checksums_are_those_of_the_ids():
+    ids = [[5, 70_000, 0], [0]]
+    batch = pa.record_batch([pa.array([1, 2]), pa.array([0, 3]), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "start", "tokens"])
+    found = next(_checksums(iter([batch]))).to_pylist()
+    assert [r["ids_crc32"] for r in found] == [zlib.crc32(b"".join(i.to_bytes(4, "little") for i in own)) for own in ids]
+    assert [r["n_tokens"] for r in found] == [3, 1]
+
+
 def test_round_trip_in_id_order(spark, tokenizer, tmp_path):
     rows = [(3 * (97 - i) if i != 4 else None, t, "junk") for i, t in enumerate(TEXTS * 3)] + [(291, TEXTS[0], "junk")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")

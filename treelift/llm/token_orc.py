@@ -46,45 +46,53 @@ class WordEncoder:
     """Token ids of distinct words, each as little-endian 32-bit integers.
 
     A word of letters and the marks behind it never share a token, so its letters are
-    encoded once, whichever marks follow. ``capacity`` bounds the characters kept.
+    encoded once, whichever marks follow. ``capacity`` bounds the characters kept: when
+    half of it is new, what was not asked for since the last time goes.
     """
 
     def __init__(self, tokenizer_json: str, capacity: int = 3_000_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Words of letters need no rules to be found, only the model, which writes each byte as one character:
         # visible ones as themselves, the others from code point 256 on.
         self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
+        self.written = np.arange(256, dtype="<u2")
         hidden = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
-        self.written = {byte: 256 + at for at, byte in enumerate(hidden) if byte != 10}
+        self.written[hidden] = 256 + np.arange(len(hidden))
+        space, self.written[10] = chr(self.written[32]), 10
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[at for token, at in vocabulary.items() if token[0] == chr(self.written[32])]] = True
+        self.opens[[at for token, at in vocabulary.items() if token[0] == space]] = True
         self.capacity, self.held = capacity, 0
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        stems = [word.rstrip(_MARKS) for word in words]
+        stems = [word if word[1:].isalpha() else word.rstrip(_MARKS) for word in words]
         cut = [(stem, word[len(stem):]) if stem[1:].isalpha() else (word, "") for stem, word in zip(stems, words)]
-        new = list({part for pair in cut for part in pair if part not in self.known})
-        plain = [part for part in new if part[:1] == " " and part[1:].isalpha()]
+        new = {stem for stem, _ in cut}.union(marks for _, marks in cut).difference(self.known)
+        again = new & self.older.keys()
+        self.known.update((part, self.older[part]) for part in again)
+        plain = [part for part in new - again if part[:1] == " " and part[1:].isalpha()]
         self.known.update(zip(plain, self._letters(plain)))
-        others = [part for part in new if part not in self.known]
+        others = list(new.difference(self.known))
         for low in range(0, len(others), WORDS):
             found = self.tokenizer.encode_batch_fast(others[low:low + WORDS], add_special_tokens=False)
             self.known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(others[low:low + WORDS], found))
-        ids = [self.known[stem] + self.known[marks] for stem, marks in cut]
+        known = self.known
+        ids = [known[stem] + known[marks] if marks else known[stem] for stem, marks in cut]
         self.held += sum(map(len, new))
-        if self.held > self.capacity:
-            self.known, self.held = {}, 0
+        if self.held > self.capacity // 2:
+            self.older, self.known, self.held = self.known, {}, 0
         return ids
 
     def _letters(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words of letters with a space in front, whose first token alone begins with that space."""
-        lines = ["\n".join(words[low:low + GROUP]).encode("utf-8").decode("latin-1").translate(self.written) for low in range(0, len(words), GROUP)]
+        lines = [self.written[np.frombuffer("\n".join(words[low:low + GROUP]).encode("utf-8"), np.uint8)].tobytes().decode("utf-16-le")
+                 for low in range(0, len(words), GROUP)]
         ids = np.fromiter(chain.from_iterable(e.ids for e in self.letters.encode_batch_fast(lines, add_special_tokens=False)), "<u4")
         begins = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
         packed = ids.tobytes()
@@ -92,20 +100,35 @@ class WordEncoder:
 
 
 def word_memo(tokenizer_json: str) -> WordMemo:
-    """This process's memo for a byte-level tokenizer; special tokens in a text are ordinary text."""
+    """This process's memo for a byte-level tokenizer, for texts without special tokens."""
     key = hash(tokenizer_json)
     if key not in _memos:
         _memos[key] = WordMemo(WordEncoder(tokenizer_json))
     return _memos[key]
 
 
+def text_ids(tokenizer_json: str, texts: list[str]) -> list[bytes]:
+    """The ids that the tokenizers library gives each whole text, as little-endian 32-bit integers.
+
+    A special token that a text spells out is that token. Such texts are encoded in one piece.
+    """
+    memo = word_memo(tokenizer_json)
+    special = [at for at, text in enumerate(texts) if any(token in text for token in memo.encode.special)]
+    if not special:
+        return memo.ids_of(texts)
+    apart = set(special)
+    ids = iter(memo.ids_of([text for at, text in enumerate(texts) if at not in apart]))
+    return [np.array(memo.encode.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if at in apart else next(ids)
+            for at, text in enumerate(texts)]
+
+
 def _encode(tokenizer_json: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    memo, end = word_memo(tokenizer_json), np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4").tobytes()
     segment, before = TaskContext.get().partitionId(), 0
     for batch in batches:
         for low in range(0, len(batch), GROUP):
             part = batch.slice(low, GROUP)
-            ids = [x + end for x in memo.ids_of([t or "" for t in part.column("text").to_pylist()])]
+            ids = [x + end for x in text_ids(tokenizer_json, [t or "" for t in part.column("text").to_pylist()])]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             ends = np.cumsum(sizes)
             tokens = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
