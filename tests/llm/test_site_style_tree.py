@@ -1,4 +1,4 @@
-from treelift.llm.site_style_tree import main_text, page_blocks
+from treelift.llm.site_style_tree import UNSEEN, main_text, page_blocks
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -10,8 +10,8 @@ def texts(spark, rows):
 def test_blocks_follow_the_markup():
     html = ('<html><head><title>T</title><script>var t="</p>";</script></head><body><p>a<b>b</b>  c<br>d<p>e &amp; f&nbsp;g<ul><li>h<li>i</ul>'
             '<!-- no --><article><header><h1>j</h1></header>k<span class="ad">l</span>m</article>')
-    assert [(text, role) for _, role, _, text in page_blocks(html)] == [
-        ("T", -1), ('var t="</p>";', -1), ("ab c d", 0), ("e & f g", 0), ("h", 0), ("i", 0), ("j", 1), ("k", 1), ("l", -1), ("m", 1)]
+    assert [(block.text, block.role) for block in page_blocks(html)] == [
+        ("T", UNSEEN), ('var t="</p>";', UNSEEN), ("ab c d", 0), ("e & f g", 0), ("h", 0), ("i", 0), ("j", 1), ("k", 1), ("l", -1), ("m", 1)]
     assert page_blocks(None) == page_blocks("") == []
 
 
@@ -54,3 +54,24 @@ def test_copies_with_other_menus_are_not_a_template(spark):
     rows = [(i, f"http://two.example/{i}", page.format(i, "One story")) for i in range(2)]
     rows += [(i, f"http://many.example/{i}", page.format(i, "One story" if i < 18 else f"Story {i}")) for i in range(10, 20)]
     assert texts(spark, rows) == {i: "{0} The end of {0}.".format("One story" if i < 18 else f"Story {i}") for i in (0, 1, *range(10, 20))}
+
+
+def test_the_tree_alone_finds_the_article(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet")
+    alone, marked = main_text(pages, read_purposes=False), main_text(pages)
+    same = alone.withColumnRenamed("text", "found").join(marked, "page_id").where("found = text").count()
+    assert same >= 0.95 * pages.count()
+
+
+def test_headings_and_large_branches_beside_the_main_one_stay(spark):
+    # Pages made up for this test; no element says what it is for.
+    page = ("<body><div class=x><a href=/>Home {0}</a> <a href=/n>News {0}</a></div><h1>Title {0}</h1><div class=y><p>" + "Story {0} goes on. " * 20 + "</p><p>End {0}.</p></div>"
+            "<div class=z><p>" + "Part two of {0}. " * 8 + "</p></div><div class='w w-{0}'>Tiny offer {0}</div></body>")
+    found = texts(spark, [(i, "http://plain.example/", page.format(i)) for i in range(100, 112)])
+    assert found == {i: f"Title {i} " + f"Story {i} goes on. " * 20 + f"End {i}. " + (f"Part two of {i}. " * 8).strip() for i in range(100, 112)}
+
+
+def test_repeated_ids_and_long_pages(spark):
+    rows = [(1, "http://a.example/", "<article><p>" + "word " * 200_000 + "</article>")] * 2 + [(1, "http://a.example/", "<article>other</article>")]
+    frame = main_text(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA))
+    assert sorted(r.n_chars for r in frame.collect()) == [5, 999_999, 999_999]
