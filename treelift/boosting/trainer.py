@@ -206,6 +206,13 @@ def _num(v: float) -> str:
     return f"CAST('{float(v)!r}' AS DOUBLE)"
 
 
+def best_round(history: list[RoundMetrics]) -> int:
+    """The round with the least validation loss, the earliest on a tie; fails without validation rows."""
+    if history[0].validation_loss is None:
+        raise ValueError("no validation rows")
+    return min(history, key=lambda m: (m.validation_loss, m.round)).round
+
+
 class _Growth:
     """One tree while it grows, with its array form for routing.
 
@@ -424,9 +431,11 @@ class BoostTrainer:
             return float(self.p.base_score)
         return 0.0 if self.p.is_logistic else self.binned.train_label_mean
 
-    def fit(self, num_round: int | None = None) -> TrainResult:
+    def fit(self, num_round: int | None = None, patience: int | None = None) -> TrainResult:
         """Grow the trees. Each tree's margin update is materialised by the next
-        tree's root pass, which also measures the loss after the previous round."""
+        tree's root pass, which also measures the loss after the previous round.
+        With ``patience``, growth ends once so many trees in a row brought no new
+        least validation loss."""
         spark = self.binned.df.sparkSession
         rounds = self.p.num_round if num_round is None else num_round
         base = self.base_score()
@@ -455,7 +464,7 @@ class BoostTrainer:
                 while len(written) > 1:
                     remove_own_folder(spark, written.pop(0))
                 history.append(self._metrics_from(root, rnd))
-                if rnd == rounds:
+                if rnd == rounds or patience is not None and rnd - best_round(history) >= patience:
                     break
                 pending = self._grow(cur, rnd, root)
                 trees.append(pending.tree)
@@ -463,7 +472,7 @@ class BoostTrainer:
             for old in held:
                 old.unpersist()
             remove_own_folder(spark, work)
-        model = BoostedTreesModel(self.p.with_(num_round=rounds), base, trees, self.n_features)
+        model = BoostedTreesModel(self.p.with_(num_round=len(trees)), base, trees, self.n_features)
         return TrainResult(model, history)
 
 

@@ -246,6 +246,11 @@ def _job_run(spark: SparkSession, folder: str) -> str:
     return out
 
 
+def job_model(spark: SparkSession, folder: str) -> str:
+    """Folder of the encoding and trees that the sales job saved for the tables in ``folder``."""
+    return f"{_job_run(spark, folder)}/model"
+
+
 def sales_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sales job over the tables in ``folder``, or reuse the run saved for the same files."""
     return spark.read.parquet(f"{_job_run(spark, folder)}/candidates")
@@ -264,7 +269,7 @@ def score_forecasts(spark: SparkSession, requests: DataFrame, store_master: Data
 def sales_forecast_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tuned sales model's forecasts for the September requests and return them."""
     forecasts = score_forecasts(spark, read_table(spark, folder, FORECAST_REQUESTS), read_table(spark, folder, STORE_MASTER),
-                                f"{_job_run(spark, folder)}/model")
+                                job_model(spark, folder))
     return write_and_reread(forecasts, work_folder(spark, "forecasts"))
 
 
