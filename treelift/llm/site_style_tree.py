@@ -228,11 +228,11 @@ def cut_branches(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
              .withColumn("presentation", F.when(one_page, 1.0).otherwise(F.least(F.lit(1.0), (F.log("all") - F.col("weighted") / F.col("all")) / base)))
              .withColumn("share", F.pow(F.lit(STYLE_DECAY), "styles")))
     entropy = (1 - F.col("share")) * F.col("presentation") + F.col("share") * F.when(one_page, 1.0).otherwise(1 - F.log("shown") / base)
-    read = texts.join(known, ["host", "path"]).withColumn("importance", entropy * F.col("standing") + F.col("role"))
+    read = join_hot(texts, known, ["host", "path"], F.col("mark")).withColumn("importance", entropy * F.col("standing") + F.col("role"))
     low_paths = (read.groupBy("host", "path", "pages", "host_pages").agg(F.avg("importance").alias("importance"))
                  .where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") * TEMPLATE_PAGES >= F.col("host_pages"))))
     low_texts = (read.where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("shown") * TEMPLATE_PAGES >= F.col("host_pages")))
-                 .join(low_paths, ["host", "path"], "left_anti"))
+                 .select("host", "path", "mark").join(low_paths, ["host", "path"], "left_anti"))
     return (low_paths.select("host", F.col("path").alias("name")).union(low_texts.select("host", F.col("mark").alias("name")))
             .groupBy("host").agg(F.collect_set("name").alias("cut")))
 
