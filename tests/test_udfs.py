@@ -16,8 +16,7 @@ def test_grouped_map_matches_native_on_a_hot_key(spark):
     native = {r["rid"]: r["z"] for r in group_zscore(df, "k", "v").collect()}
     keys = ["k"]
     user = udfs.grouped_map(
-        df, keys, udfs.zscore_summarize("v", keys), "k long, n long, mean double, m2 double",
-        udfs.zscore_merge(keys), "k long, group_mean double, group_sd double",
+        df, keys, udfs.zscore_summarize("v", keys), udfs.zscore_merge(keys), "k long, group_n long, group_mean double, group_m2 double",
         udfs.zscore_apply("v", "z", ["rid", "k", "v"]), "rid long, k long, v double, z double")
     got = {r["rid"]: r["z"] for r in user.collect()}
     assert got.keys() == native.keys()
@@ -28,6 +27,28 @@ def test_grouped_map_matches_native_on_a_hot_key(spark):
             assert math.isclose(got[rid], z, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_a_task_hands_on_one_state_of_a_key(spark):
+    keys, seen = ["k"], spark.sparkContext.accumulator(0)
+    merge = udfs.zscore_merge(keys)
+
+    def counted(states):
+        if (states["group_n"] > 1).all():  # whole batches, not single rows
+            seen.add(len(states))
+        return merge(states)
+
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        df = spark.range(0, 4000, 1, 2).selectExpr("id", "7L as k", "double(id) as v")
+        out = udfs.grouped_map(df, keys, udfs.zscore_summarize("v", keys), counted, "k long, group_n long, group_mean double, group_m2 double",
+                               udfs.zscore_apply("v", "z", ["id"]), "id long, z double")
+        rows = out.collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert len(rows) == 4000 and abs(sum(r.z for r in rows)) < 1e-6
+    assert seen.value == 40 + 2  # 20 batches in each of two tasks, then one state from each
+
+
 def test_batch_functions_equal_native(spark):
     # Text made up for the test, with non-ASCII letters.
     df = spark.createDataFrame([("straße",), ("äbc\r",), ("",), ("ǆ x",)], "s string")

@@ -7,11 +7,11 @@ A whole-group function cannot hold a hot group in one task, so the grouped form
 is split into three user functions that Spark distributes:
 
 * ``summarize(frame) -> frame`` folds a batch into one partial state per key,
-* ``merge(frame) -> frame`` combines the partial states of one group,
+* ``merge(states) -> states`` combines partial states into one per key,
 * ``apply(frame) -> frame`` maps rows that carry their group's merged state.
 
 A key holding a third of all rows is folded by every task that reads it, never
-gathered in one. Any
+gathered in one, and each task hands on one state of it. Any
 function of a group that is a fold followed by a map (means, deviations, shares
 of totals, histogram ranks) fits this shape.
 """
@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 
 from treelift.session import ship_package
 
+# Partial states of a grouped function that a task holds before it folds them.
+MOST_STATES = 100_000
+
 
 def row_udf(fn: Callable, return_type: T.DataType | str) -> Callable[..., Column]:
     """Wrap a per-value Python function; values it captures are shipped with it."""
@@ -41,27 +44,35 @@ def batch_udf(fn: Callable[[pd.Series], pd.Series], return_type: T.DataType | st
     return F.pandas_udf(fn, return_type)
 
 
-def grouped_map(df: DataFrame, keys: Sequence[str],
-                summarize: Callable[[pd.DataFrame], pd.DataFrame], summary_schema: str,
-                merge: Callable[[pd.DataFrame], pd.DataFrame], merged_schema: str,
+def grouped_map(df: DataFrame, keys: Sequence[str], summarize: Callable[[pd.DataFrame], pd.DataFrame],
+                merge: Callable[[pd.DataFrame], pd.DataFrame], state_schema: str,
                 apply: Callable[[pd.DataFrame], pd.DataFrame], output_schema: str) -> DataFrame:
     """Apply a group function given as summarize / merge / apply (see module doc).
 
-    ``summarize`` folds one Arrow batch into one partial state per key it holds
-    (a map-side partial fold), ``merge`` combines the partial states of one key,
-    which number at most the batches holding that key, and ``apply`` maps any
-    batch of rows that carry their key's merged state. ``summary_schema`` and
-    ``merged_schema`` must start with the key columns.
+    ``summarize`` folds one Arrow batch into one partial state per key it holds, and
+    ``merge`` turns any partial states into one per key, first within a task and then
+    over all of them. ``apply`` maps any batch of rows that carry their key's state.
+    ``state_schema`` holds the key columns and the state's, whose names ``df`` lacks.
     """
     keys = list(keys)
     ship_package(df.sparkSession)
 
     def _partials(batches):
+        held, size = [], 0
         for pdf in batches:
-            yield summarize(pdf)
-
-    partial = df.mapInPandas(_partials, summary_schema)
-    merged = partial.groupBy(*keys).applyInPandas(merge, merged_schema)
+            held.append(summarize(pdf))
+            size += len(held[-1])
+            if size > MOST_STATES:
+                states = merge(pd.concat(held, ignore_index=True))
+                if len(states) > MOST_STATES // 2:  # many keys: fold the rest after the shuffle
+                    yield states
+                    held, size = [], 0
+                else:
+                    held, size = [states], len(states)
+        if held:
+            yield merge(pd.concat(held, ignore_index=True))
+
+    merged = df.mapInPandas(_partials, state_schema).groupBy(*keys).applyInPandas(merge, state_schema)
     with_state = df.join(merged, keys)
 
     def _apply(batches):
@@ -75,42 +86,32 @@ def grouped_map(df: DataFrame, keys: Sequence[str],
 
 def zscore_summarize(value: str, keys: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Per key of a batch: count, mean and sum of squared deviations."""
-    keys = list(keys)
-
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf[keys].copy()
-        v["__v"] = pdf[value].astype("float64")
-        grouped = v.groupby(keys, sort=False, dropna=False)["__v"]
-        out = grouped.agg(n="count", mean="mean").reset_index()
-        dev = v["__v"] - grouped.transform("mean")
-        out["m2"] = (dev * dev).groupby([v[k] for k in keys], sort=False, dropna=False).sum().to_numpy()
-        return out[[*keys, "n", "mean", "m2"]]
+        values = pdf[value].astype("float64")
+        one_each = pdf[list(keys)].assign(group_n=values.notna().astype("int64"), group_mean=values.fillna(0.0), group_m2=0.0)
+        return zscore_merge(keys)(one_each)
     return fn
 
 
 def zscore_merge(keys: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Combine partial moments (parallel variance formula) into mean and sample deviation."""
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        n_tot, mean_tot, m2_tot = 0, 0.0, 0.0
-        for n, mean, m2 in zip(pdf["n"], pdf["mean"], pdf["m2"]):
-            if n == 0:
-                continue
-            delta = mean - mean_tot
-            new_n = n_tot + n
-            mean_tot += delta * n / new_n
-            m2_tot += m2 + delta * delta * n_tot * n / new_n
-            n_tot = new_n
-        sd = float(np.sqrt(m2_tot / (n_tot - 1))) if n_tot > 1 else np.nan
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(group_mean=[mean_tot], group_sd=[sd])
-        return pd.DataFrame(out)
+    """Combine partial moments into one state per key: deviations add up around the common mean."""
+    keys = list(keys)
+
+    def fn(states: pd.DataFrame) -> pd.DataFrame:
+        n, mean = states["group_n"], states["group_mean"]
+        group = states[keys].assign(group_n=n, total=n * mean).groupby(keys, sort=False, dropna=False)
+        common = group["total"].transform("sum") / group["group_n"].transform("sum").clip(lower=1)
+        spread = states["group_m2"] + n * (mean - common) ** 2
+        return (states[keys].assign(group_n=n, group_mean=common, group_m2=spread).groupby(keys, sort=False, dropna=False)
+                .agg(group_n=("group_n", "sum"), group_mean=("group_mean", "first"), group_m2=("group_m2", "sum")).reset_index())
     return fn
 
 
 def zscore_apply(value: str, out: str, columns: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """z = (value - group mean) / group sample deviation; NULL when undefined or zero."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        sd = pdf["group_sd"].astype("float64")
+        n = pdf["group_n"]
+        sd = np.sqrt(pdf["group_m2"] / (n - 1).where(n > 1))
         z = ((pdf[value].astype("float64") - pdf["group_mean"]) / sd).astype("Float64")
         z[~(sd.notna() & (sd != 0)).to_numpy()] = pd.NA     # NULL, not NaN, when undefined
         res = pdf[list(columns)].copy()

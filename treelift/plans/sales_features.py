@@ -196,8 +196,8 @@ def sales_zscore_by_user_function(spark: SparkSession, folder: str) -> DataFrame
     cols = ["source_file", "line_no", "store_id", "sales"]
     return udfs.grouped_map(
         lines, keys,
-        summarize=udfs.zscore_summarize("sales", keys), summary_schema="store_id long, n long, mean double, m2 double",
-        merge=udfs.zscore_merge(keys), merged_schema="store_id long, group_mean double, group_sd double",
+        summarize=udfs.zscore_summarize("sales", keys), merge=udfs.zscore_merge(keys),
+        state_schema="store_id long, group_n long, group_mean double, group_m2 double",
         apply=udfs.zscore_apply("sales", "z", cols),
         output_schema="source_file string, line_no long, store_id long, sales long, z double")
 
