@@ -127,6 +127,33 @@ def test_subsample_is_reproducible_and_partition_independent(spark):
     assert all(np.allclose(s.weight, t.weight, rtol=1e-9) for s, t in zip(a, b))
 
 
+def test_margins_are_not_written_after_every_tree(spark, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from treelift.boosting import trainer
+
+    x = np.random.default_rng(11).normal(size=(400, 2))
+    binned = trainer.bin_features(_frame(spark, x.tolist(), x[:, 0].tolist()), "features", "label", ["id"])
+    params = BoostParams(max_depth=2, num_round=5, subsample=0.7)
+    tables, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: (tables.append(path), write(self, path, *a, **k)))
+    once = trainer.BoostTrainer(binned, params).fit()
+    assert not tables
+    monkeypatch.setattr(trainer, "TREES_PER_CHECKPOINT", 2)
+    copied = trainer.BoostTrainer(binned, params).fit()
+    assert [t.weight for t in copied.model.trees] == [t.weight for t in once.model.trees]
+    binned.release()
+
+
+def test_rows_are_drawn_by_sparks_hash(spark):
+    from treelift.boosting.row_blocks import draws
+
+    ids = spark.range(-50, 50).selectExpr("id * 92233720368547757 AS id")
+    seed = ids.selectExpr("xxhash64(3, 7) AS h").first()["h"]
+    rows = ids.selectExpr("id", "shiftrightunsigned(xxhash64(3, 7, id), 11) / 9007199254740992.0D AS draw").toPandas()
+    assert draws(seed, rows["id"].to_numpy()).tolist() == rows["draw"].tolist()
+
+
 def test_missing_features_raise(spark):
     df = spark.createDataFrame([(1, [1.0, None], 1.0), (2, [2.0, 3.0], 0.0)],
                                "id long, features array<double>, label double")
