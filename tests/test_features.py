@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from treelift.operators import features as feat
-from treelift.operators.cleaning import clean_stores
+from treelift.operators.cleaning import clean_stores, distinct_lines
 
 STORES = [
     (1, "a", "a", 1000, 9, 2008, 0, 14, 2011, None),
@@ -108,3 +108,10 @@ def test_writers_persist_tables(spark, sf0001, tmp_path):
     assert set(spark.read.parquet(f"{out}/rejected").columns) >= {"source_file", "line_no", "reason"}
     lines = sales_features.store_days_dedup(spark, sf0001)
     assert len(lines.inputFiles()) > 0 and lines.count() == lines.select("source_file", "line_no").distinct().count()
+
+
+def test_tasks_that_drop_copies_grow_with_the_input(spark):
+    lines = spark.range(0, 4000, 1, 40).selectExpr("concat(id % 2, '.csv') AS source_file", "id % 2000 AS line_no")
+    found = distinct_lines(lines)
+    assert found.rdd.getNumPartitions() > 40
+    assert found.count() == 2000
