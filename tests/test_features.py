@@ -115,3 +115,14 @@ def test_tasks_that_drop_copies_grow_with_the_input(spark):
     found = distinct_lines(lines)
     assert found.rdd.getNumPartitions() > 40
     assert found.count() == 2000
+
+
+def test_dates_are_read_without_a_formatter(spark, capsys):
+    from treelift.functions.dates import strict_date
+
+    texts = {"2016-02-29": "2016-02-29", "2015-02-29": None, "2015-13-01": None, "2015-1-01": None, "2015-01-01\n": None, " 2015-01-01": None, "": None, None: None}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strict_date(F.col("t")).alias("d"))
+    assert {r.t: r.d and str(r.d) for r in found.collect()} == texts
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "cast(" in plan and "date_format" not in plan and "gettimestamp" not in plan
