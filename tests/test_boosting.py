@@ -187,3 +187,13 @@ def test_stumps_match_the_histogram_trainer(spark, objective):
     assert [m.train_loss for m in exact.metrics] == pytest.approx([m.train_loss for m in histogram.metrics])
     with pytest.raises(ValueError, match="no training rows"):
         fit_stumps(df.limit(0), params)
+
+
+def test_stump_margins_need_no_user_function(spark, capsys):
+    from treelift.boosting.stumps import _margin, fit_stumps
+
+    df = spark.createDataFrame([([float(i % 9), float(i % 5)], float(i % 9 > 4) + i % 5) for i in range(90)], "features array<double>, label double")
+    model = fit_stumps(df, BoostParams(max_depth=1, num_round=2, max_bin=0)).model
+    df.select(_margin(F.col("features"), model)).explain()
+    assert "Python" not in capsys.readouterr().out
+    assert df.where(_margin(F.col("features"), model) != model.margin_column(F.col("features"))).isEmpty()

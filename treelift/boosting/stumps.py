@@ -54,6 +54,18 @@ def _stump(rows: DataFrame, p: BoostParams, folder: str) -> Tree:
     return tree
 
 
+def _margin(x: Column, model: BoostedTreesModel) -> Column:
+    """Margin of each row under trees of one split or none, without a user function."""
+    margin = F.lit(model.base_score)
+    for tree in model.trees:
+        weight = F.lit(float(tree.weight[0]))
+        if tree.feature[0] >= 0:
+            below = x[tree.feature[0]] < F.lit(float(tree.threshold[0]))
+            weight = F.when(below, F.lit(float(tree.weight[tree.left[0]]))).otherwise(F.lit(float(tree.weight[tree.right[0]])))
+        margin = margin + F.lit(float(model.params.eta)) * weight
+    return margin
+
+
 def _loss(margin: Column, label: Column, logistic: bool) -> Column:
     if logistic:
         return F.avg(F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin)
@@ -79,7 +91,7 @@ def fit_stumps(df: DataFrame, params: BoostParams, features_col: str = "features
         base = params.base_score if params.base_score is not None else 0.0 if params.is_logistic else mean
         model, metrics = BoostedTreesModel(params, float(base), [], width), []
         for done in range(params.num_round + 1):
-            with_margin = rows.withColumn("m", model.margin_column(F.col("x"), done))
+            with_margin = rows.withColumn("m", _margin(F.col("x"), model))
             metrics.append(RoundMetrics(done, with_margin.agg(_loss(F.col("m"), F.col("y"), params.is_logistic)).first()[0], None))
             if done < params.num_round:
                 chance = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))
