@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from treelift.boosting import trainer
 from treelift.boosting.model import BoostedTreesModel
 from treelift.boosting.params import BoostParams
 from treelift.boosting.trainer import train
@@ -130,8 +131,6 @@ def test_subsample_is_reproducible_and_partition_independent(spark):
 def test_margins_are_not_written_after_every_tree(spark, monkeypatch):
     from pyspark.sql import DataFrameWriter
 
-    from treelift.boosting import trainer
-
     x = np.random.default_rng(11).normal(size=(400, 2))
     binned = trainer.bin_features(_frame(spark, x.tolist(), x[:, 0].tolist()), "features", "label", ["id"])
     params = BoostParams(max_depth=2, num_round=5, subsample=0.7)
@@ -197,3 +196,19 @@ def test_stump_margins_need_no_user_function(spark, capsys):
     df.select(_margin(F.col("features"), model)).explain()
     assert "Python" not in capsys.readouterr().out
     assert df.where(_margin(F.col("features"), model) != model.margin_column(F.col("features"))).isEmpty()
+
+
+def test_only_slots_with_many_values_are_sketched(spark, monkeypatch):
+    sketched = []
+    quantiles = trainer.F.percentile_approx
+    monkeypatch.setattr(trainer.F, "percentile_approx", lambda *args: sketched.append(args[0]) or quantiles(*args))
+    rows = spark.range(4000).selectExpr("id", "array(double(id % 3), double(id), double(id % 20)) as features", "double(id) as label")
+    binned = trainer.bin_features(rows, "features", "label", ["id"], max_bin=16)
+    try:
+        assert len(sketched) == 2
+        assert binned.cuts[0].tolist() == [1.0, 2.0]
+        for values, cuts in ((range(4000), binned.cuts[1]), ([i % 20 for i in range(4000)], binned.cuts[2])):
+            ordered = sorted(values)
+            assert cuts.tolist() == sorted({ordered[-(-4000 * k // 16) - 1] for k in range(1, 16)} - {0})
+    finally:
+        binned.release()
